@@ -46,14 +46,27 @@ def _key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
-def assert_same(df, con, sql, ordered=False, digits=9):
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        if math.isnan(a) or math.isnan(float(b)):
+            return math.isnan(a) and math.isnan(float(b))
+        return math.isclose(a, float(b), rel_tol=tol, abs_tol=tol)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(df, con, sql, ordered=False, digits=6, tol=1e-9):
+    """Same columns and the same rows (as a multiset unless ``ordered``);
+    floats compare within ``tol``, rows are matched after rounding floats to
+    ``digits`` for sorting."""
     cols, expected = duck_rows(con, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = normalise(spark_rows(df), digits)
-    exp = normalise(expected, digits)
+    got = spark_rows(df)
+    exp = expected
     if not ordered:
-        got = sorted(got, key=_key)
-        exp = sorted(exp, key=_key)
+        got = sorted(got, key=lambda r: _key(normalise([r], digits)[0]))
+        exp = sorted(exp, key=lambda r: _key(normalise([r], digits)[0]))
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert len(g) == len(e) and all(_close(x, y, tol) for x, y in zip(g, e)), (g, e)
