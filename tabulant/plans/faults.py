@@ -25,7 +25,7 @@ SPLIT_NAMES = ["train", "test", "predict"]
 # --- validation ---------------------------------------------------------------------
 
 
-def failing_columns(readings: DataFrame) -> F.Column:
+def failing_columns() -> F.Column:
     """Names of the columns that make a reading unusable for training."""
     checks = [F.when(~is_finite(F.col(c)) | F.col(c).isNull(), F.lit(c)) for c in FAULT_FEATURES]
     label_ok = F.col(FAULT_LABEL).isin(0, 1)
@@ -35,7 +35,7 @@ def failing_columns(readings: DataFrame) -> F.Column:
 
 def validate_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid distinct readings, quarantine with ``failing_columns``)."""
-    marked = readings.withColumn("failing_columns", failing_columns(readings))
+    marked = readings.withColumn("failing_columns", failing_columns())
     valid = marked.where(F.size("failing_columns") == 0).drop("failing_columns").distinct()
     quarantine = marked.where(F.size("failing_columns") > 0)
     return valid, quarantine
