@@ -73,41 +73,49 @@ def auc(
     return out if group else out.drop(keys[0])
 
 
-def auc_binned(
-    df: DataFrame, score: str, label: str, group: Sequence[str] = (), bins: int = 1000
-) -> DataFrame:
-    """Approximate AUC from equal-frequency score bins, pairs in one bin counting one half.
-
-    Only (group, bin, label) counts are shuffled: at most ``bins`` rows per
-    group. With ``bins`` equal-frequency bins the error is at most about
-    ``1 / (2 * bins)``, plus the bin boundaries' rank error.
+def auc_binned(df: DataFrame, columns: Sequence[str], label: str, bins: int = 1000) -> DataFrame:
+    """Approximate AUC of each score column from equal-frequency bins.
+
+    One aggregation computes every column's approximate quantiles (a
+    mergeable sketch per task); the bin edges, ``bins - 1`` per column and so
+    bounded by the parameter, are handed to a ``Bucketizer``, which places
+    each value by binary search in the JVM. Only (column, bin, label) counts
+    are shuffled. Pairs in one bin count one half, so the error is at most
+    about ``1 / (2 * bins)`` plus the edges' rank error.
     """
-    df, keys = _with_group(df.where(F.col(score).isNotNull()), group)
-    probs = [i / bins for i in range(1, bins)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(F.col(score), probs, 10 * bins).alias("_b"))
-    binned = join_small(df, bounds, keys).select(
-        *keys,
-        F.size(F.filter("_b", lambda b: b < F.col(score))).alias("score"),
-        F.col(label),
-    )
-    counts = score_counts(binned, "score", label, keys)
+    from pyspark.ml.feature import Bucketizer
     from pyspark.sql import Window
 
-    totals = Window.partitionBy(*keys)
-    above = Window.partitionBy(*keys).orderBy(F.col("score").desc()).rowsBetween(
+    probs = [i / bins for i in range(1, bins)]
+    edges = df.agg(
+        *[F.percentile_approx(F.col(c), probs, 10 * bins).alias(c) for c in columns]
+    ).collect()[0]
+    splits = []
+    for c in columns:
+        inner = sorted({float(x) for x in (edges[c] or [])})
+        splits.append([float("-inf")] + inner + [float("inf")])
+    out_cols = [f"_bin_{i}" for i in range(len(columns))]
+    bucketed = Bucketizer(
+        splitsArray=splits, inputCols=list(columns), outputCols=out_cols, handleInvalid="skip"
+    ).transform(df.select(*columns, label))
+    long = bucketed.select(label, *[F.col(o).alias(c) for o, c in zip(out_cols, columns)]).unpivot(
+        [label], list(columns), "attribute", "score"
+    )
+    counts = score_counts(long, "score", label, ["attribute"])
+    whole = Window.partitionBy("attribute")
+    above = Window.partitionBy("attribute").orderBy(F.col("score").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = counts.select(
-        *keys, "score", "pos", "neg",
-        F.sum("pos").over(totals).alias("_P"),
-        F.sum("neg").over(totals).alias("_N"),
+        "attribute", "score", "pos", "neg",
+        F.sum("pos").over(whole).alias("_P"),
+        F.sum("neg").over(whole).alias("_N"),
         F.sum("neg").over(above).alias("_cum_neg"),
     )
     area = F.sum(F.col("pos") * (F.col("_N") - F.col("_cum_neg") + F.col("neg") / 2.0))
-    out = ranked.groupBy(*keys).agg(area.alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
+    agg = ranked.groupBy("attribute").agg(area.alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
     value = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_a") / (F.col("_P") * F.col("_N")))
-    out = out.select(*keys, value.alias("auc"))
-    return out if group else out.drop(keys[0])
+    return agg.select("attribute", value.alias("auc"))
 
 
 def accuracy(df: DataFrame, prediction: str, label: str) -> DataFrame:

@@ -368,9 +368,8 @@ FROM m GROUP BY attribute ORDER BY attribute
 
 
 def fault_feature_auc_binned(readings: DataFrame, bins: int = 1000) -> DataFrame:
-    return curves.auc_binned(feature_scores(readings), "value", FAULT_LABEL, ["attribute"], bins).orderBy(
-        "attribute"
-    )
+    valid = valid_readings(readings)
+    return curves.auc_binned(valid, FAULT_FEATURES, FAULT_LABEL, bins).orderBy("attribute")
 
 
 def fault_feature_auc_binned_job(spark: SparkSession, base_dir: str) -> DataFrame:
