@@ -51,6 +51,25 @@ def join_small(big: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFra
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def count_below(bounds, value, size: int, inclusive: bool = False):
+    """Number of entries of the ascending array ``bounds`` (length ``size``)
+    below ``value`` (or at most ``value`` when ``inclusive``).
+
+    An unrolled binary search: a nested ``CASE WHEN`` of depth log2(size)
+    that stays inside generated code, unlike a per-row lambda.
+    """
+
+    def search(lo: int, hi: int):
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        b = F.get(bounds, mid)
+        hit = (b <= value) if inclusive else (b < value)
+        return F.when(hit, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, size)
+
+
 def range_buckets(
     df: DataFrame,
     group: Sequence[str],
@@ -66,11 +85,12 @@ def range_buckets(
         F.percentile_approx(F.col(order), probs, accuracy).alias("_bounds")
     )
     joined = join_small(df, bounds, keys)
+    value = F.col(order)
     if descending:
-        idx = F.size(F.filter("_bounds", lambda b: b > F.col(order)))
+        idx = F.lit(buckets - 1) - count_below(F.col("_bounds"), value, buckets - 1, inclusive=True)
     else:
-        idx = F.size(F.filter("_bounds", lambda b: b < F.col(order)))
-    out = joined.withColumn("_bucket", idx).drop("_bounds")
+        idx = count_below(F.col("_bounds"), value, buckets - 1, inclusive=False)
+    out = joined.withColumn("_bucket", idx.cast("int")).drop("_bounds")
     return out if group else out.drop(_ALL)
 
 
