@@ -8,11 +8,14 @@ Python work per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
@@ -89,3 +92,25 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, l
         if size >= SLICE_BYTES or i + 1 - start >= SLICE_ROWS or i + 1 == len(texts):
             yield batch.slice(start, i + 1 - start), texts[start : i + 1]
             start, size = i + 1, 0
+
+
+def with_computed(
+    docs: DataFrame, text: str, keep: list[str], compute: Callable[[list[bytes | None]], list], schema: str
+) -> DataFrame:
+    """Compute columns from the texts, slice by slice.
+
+    The result has the columns ``keep`` packed in one struct ``doc``, so that
+    their names cannot clash with the computed columns of ``schema``.
+    ``compute`` takes texts and returns an array for each computed column.
+    """
+    kept = StructType([StructField(f.name, f.dataType) for f in (docs.schema[c] for c in keep)])
+    computed = StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                arrays = [a if isinstance(a, pa.Array) else pa.array(a) for a in compute(texts)]
+                yield pa.RecordBatch.from_arrays([part.column("doc"), *arrays], names=["doc", *computed.names])
+
+    packed = docs.select(F.struct(*[docs[c] for c in keep]).alias("doc"), docs[text].alias("text"))
+    return packed.mapInArrow(run, StructType([StructField("doc", kept), *computed.fields]))
