@@ -208,11 +208,13 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """The documents without the lines that ``line_report`` drops.
 
-    Documents of which no word is left go too: all they say stands elsewhere.
+    Documents that lose all their lines of ``least`` words go too: all that
+    they say stands elsewhere.
     """
     result, drop = _with_repeats(docs, id_column, text_column, least, near)
-    wordless = F.col(drop).isNotNull() & ~F.col(text_column).rlike(r"[^\x20\x09-\x0D]")
-    return result.filter(~wordless).select(*docs.columns)
+    line = rf"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){{{least - 1}}}[^\x20\x09-\x0D]"
+    emptied = F.col(drop).isNotNull() & ~F.col(text_column).rlike(line)
+    return result.filter(~emptied).select(*docs.columns)
 
 
 def line_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
