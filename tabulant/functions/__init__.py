@@ -4,7 +4,6 @@ from tabulant.functions.hashing import unit_hash
 from tabulant.functions.missing import is_missing, is_finite
 from tabulant.functions.months import (
     MONTH_ABBREVIATIONS,
-    month_abbreviation,
     month_year_parts,
     is_month_year,
 )
@@ -21,7 +20,6 @@ __all__ = [
     "is_missing",
     "is_finite",
     "MONTH_ABBREVIATIONS",
-    "month_abbreviation",
     "month_year_parts",
     "is_month_year",
     "split_items",

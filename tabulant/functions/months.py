@@ -44,9 +44,3 @@ def month_index(text: Column) -> Column:
     """Months since year 0 (year * 12 + month), NULL when the text does not parse."""
     year, month_no = month_year_parts(text)
     return year * 12 + month_no
-
-
-def month_abbreviation(month_no: Column) -> Column:
-    """``Jan`` .. ``Dec`` for 1 .. 12."""
-    names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.get(names, month_no - 1)

@@ -64,16 +64,16 @@ def auc(
     ranked = cumulative(counts, keys, "score", ["neg"], descending=True, buckets=buckets)
     with_tot = join_small(ranked, totals, keys)
     below = F.col("n_neg") - F.col("cum_neg")
-    area = F.sum(F.col("pos") * (below + F.col("neg") / 2.0))
+    area = F.sum(F.col("pos") * (below.cast("double") + F.col("neg") / 2.0))
     out = with_tot.groupBy(*keys, "n_pos", "n_neg").agg(area.alias("_area"))
     value = F.when(
-        (F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_area") / (F.col("n_pos") * F.col("n_neg"))
+        (F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg"))
     )
     out = out.select(*keys, F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"), value.alias("auc"))
     return out if group else out.drop(keys[0])
 
 
-def auc_binned(df: DataFrame, columns: Sequence[str], label: str, bins: int = 1000) -> DataFrame:
+def auc_binned(df: DataFrame, columns: Sequence[str], label: str, bins: int = 200) -> DataFrame:
     """Approximate AUC of each score column from equal-frequency bins.
 
     One aggregation computes every column's approximate quantiles (a
@@ -92,7 +92,7 @@ def auc_binned(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10
     ).collect()[0]
     splits = []
     for c in columns:
-        inner = sorted({float(x) for x in (edges[c] or [])})
+        inner = sorted({float(x) for x in (edges[c] or [0.0])})
         splits.append([float("-inf")] + inner + [float("inf")])
     out_cols = [f"_bin_{i}" for i in range(len(columns))]
     bucketed = Bucketizer(
@@ -114,8 +114,9 @@ def auc_binned(df: DataFrame, columns: Sequence[str], label: str, bins: int = 10
     )
     area = F.sum(F.col("pos") * (F.col("_N") - F.col("_cum_neg") + F.col("neg") / 2.0))
     agg = ranked.groupBy("attribute").agg(area.alias("_a"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-    value = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_a") / (F.col("_P") * F.col("_N")))
-    return agg.select("attribute", value.alias("auc"))
+    value = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_a") / (F.col("_P").cast("double") * F.col("_N")))
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "attribute string")
+    return every.join(agg.select("attribute", value.alias("auc")), "attribute", "left")
 
 
 def accuracy(df: DataFrame, prediction: str, label: str) -> DataFrame:

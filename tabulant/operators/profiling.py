@@ -126,15 +126,17 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 36) -> DataFram
     ).orderBy("attribute", "bin")
 
 
-def kernel_density(
-    df: DataFrame, columns: Sequence[str], points: int = 200, reach: float = 10.0
-) -> DataFrame:
+#: Bandwidths beyond which exp(-z^2 / 2) is zero in double precision.
+KERNEL_REACH = 39.0
+
+
+def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` per column.
 
     Bandwidth is ``stddev_samp * n^(-1/5)``. Values are counted per distinct
-    value first; each distinct value then adds its kernel to the grid points
-    within ``reach`` bandwidths (farther terms are below e^-50 of the peak),
-    and the contributions are summed with a partial aggregate. Columns with
+    value first; each distinct value then adds its kernel to every grid point
+    where that is not zero in double precision, and the contributions are
+    summed with a partial aggregate. Columns with
     fewer than two values or no spread give no rows.
     """
     values = finite_values(df, columns)
@@ -150,8 +152,8 @@ def kernel_density(
     )
     counts = values.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("_c"))
     v = F.col("value")
-    j_lo = F.greatest(F.lit(0), F.ceil((v - F.lit(reach) * F.col("_h") - F.col("_min")) / F.col("_step")))
-    j_hi = F.least(F.lit(points - 1), F.floor((v + F.lit(reach) * F.col("_h") - F.col("_min")) / F.col("_step")))
+    j_lo = F.greatest(F.lit(0), F.ceil((v - F.lit(KERNEL_REACH) * F.col("_h") - F.col("_min")) / F.col("_step")))
+    j_hi = F.least(F.lit(points - 1), F.floor((v + F.lit(KERNEL_REACH) * F.col("_h") - F.col("_min")) / F.col("_step")))
     near = join_small(counts, stats, ["attribute"]).where(j_lo <= j_hi)
     spread = near.select(
         "attribute", "value", "_c", "_h", "_min", "_step",

@@ -345,7 +345,10 @@ def feature_scores(readings: DataFrame) -> DataFrame:
 
 
 def fault_feature_auc(readings: DataFrame) -> DataFrame:
-    return curves.auc(feature_scores(readings), "value", FAULT_LABEL, ["attribute"]).orderBy("attribute")
+    """Exact AUC of each feature; NULL, with both counts, where a label is absent."""
+    found = curves.auc(feature_scores(readings), "value", FAULT_LABEL, ["attribute"])
+    every = readings.sparkSession.createDataFrame([(c,) for c in FAULT_FEATURES], "attribute string")
+    return every.join(found, "attribute", "left").fillna(0, ["n_pos", "n_neg"]).orderBy("attribute")
 
 
 def fault_feature_auc_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +370,7 @@ FROM m GROUP BY attribute ORDER BY attribute
 """
 
 
-def fault_feature_auc_binned(readings: DataFrame, bins: int = 1000) -> DataFrame:
+def fault_feature_auc_binned(readings: DataFrame, bins: int = 200) -> DataFrame:
     valid = valid_readings(readings)
     return curves.auc_binned(valid, FAULT_FEATURES, FAULT_LABEL, bins).orderBy("attribute")
 
@@ -393,3 +396,34 @@ WITH v AS ({FAULT_READINGS_LOAD_SQL})
 SELECT count(*) AS n, count(*) FILTER (WHERE (CASE WHEN vibration > 2.5 THEN 1 ELSE 0 END) = fault_detected) AS n_correct,
   CASE WHEN count(*) > 0 THEN n_correct / n END AS accuracy FROM v
 """
+
+
+def fault_feature_correlation(readings: DataFrame) -> DataFrame:
+    """Pearson correlation of each pair of features, over all valid readings and per label.
+
+    One aggregation holds every pair; a pair without spread, or with fewer than
+    two readings, has NULL.
+    """
+    valid = valid_readings(readings)
+    pairs = [(a, b) for i, a in enumerate(FAULT_FEATURES) for b in FAULT_FEATURES[i + 1 :]]
+    groups = valid.sparkSession.createDataFrame([(None,), (0,), (1,)], "label int")
+    rows = valid.select(*FAULT_FEATURES, F.explode(F.array(F.lit(None).cast("int"), F.col(FAULT_LABEL).cast("int"))).alias("own"))
+
+    def correlation(a: str, b: str) -> F.Column:
+        varied = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        return F.when(varied, F.corr(a, b))
+
+    found = rows.groupBy("own").agg(
+        F.count("*").alias("n"),
+        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), correlation(a, b).alias("r")) for a, b in pairs]).alias("found"),
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(None).cast("double").alias("r")) for a, b in pairs])
+    return (
+        groups.join(found, F.col("label").eqNullSafe(F.col("own")), "left")
+        .select("label", F.coalesce("n", F.lit(0)).alias("n"), F.inline(F.coalesce("found", names)))
+        .select("label", F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "n", F.col("r").alias("correlation"))
+    )
+
+
+def fault_feature_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fault_feature_correlation(read_fault_readings(spark, base_dir))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulant.operators.relational import distinct_values
 from tabulant.plans import registry
-from tabulant.session import fresh_path
-from tabulant.sources.catalog import drop_table, load_declared_table, overwrite_partitions, replace_table
+from tabulant.sources.catalog import load_declared_table, overwrite_partitions, replace_table
 from tabulant.sources.tables import TRIALS_SCHEMA, read_month_names, read_pharma, read_trials
 
 TRIALS_COLUMNS = [f.name for f in TRIALS_SCHEMA.fields]
@@ -22,8 +21,8 @@ TRIALS_COLUMNS = [f.name for f in TRIALS_SCHEMA.fields]
 def registry_table_load_job(
     spark: SparkSession, base_dir: str, table: str = "registry_trials", view: str = "registry_trials_view"
 ) -> DataFrame:
-    """Drop and recreate the registry table with its declared all-text schema,
-    fill it with every row, and read it back through a session view."""
+    """Replace the registry table, with its declared all-text schema, by every
+    row, and read it back through a session view."""
     return load_declared_table(spark, read_trials(spark, base_dir), table, TRIALS_SCHEMA, view)
 
 
@@ -32,7 +31,7 @@ def load_years(
 ) -> None:
     """Replace exactly the partitions of ``years`` (default: all present) in ``table``."""
     rows = trials if years is None else trials.where(F.col("file_year").isin(list(years)))
-    overwrite_partitions(spark, rows, table, TRIALS_SCHEMA, "file_year")
+    overwrite_partitions(spark, rows, table, TRIALS_SCHEMA, "file_year", years)
 
 
 def registry_partitioned_write_job(
@@ -70,28 +69,24 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 def upsert_latest(spark: SparkSession, incoming: DataFrame, table: str) -> None:
     """Merge ``incoming`` rows into the current-state ``table`` by study id.
 
-    The merged state is first written to a fresh folder under the session's
-    work root, then swapped into the table, so the table is never read and
-    overwritten by the same job and a stop leaves either the old or the new
-    state. Applying the same rows again changes nothing.
+    The merged state is written in full before the catalog points to it, so a
+    stop leaves either the old or the new state. Applying the same rows again
+    changes nothing.
     """
-    incoming = incoming.select(*TRIALS_COLUMNS)
+    rows = incoming.select(*TRIALS_COLUMNS)
     if spark.catalog.tableExists(table):
-        rows = spark.table(table).select(*TRIALS_COLUMNS).unionByName(incoming)
-    else:
-        rows = incoming
-    staged = fresh_path(spark, "registry-merge")
-    latest_versions(rows).write.parquet(staged)
-    replace_table(spark.read.parquet(staged), table)
+        rows = spark.table(table).select(*TRIALS_COLUMNS).unionByName(rows)
+    replace_table(latest_versions(rows), table)
 
 
 def registry_snapshot_merge_job(
     spark: SparkSession, base_dir: str, table: str = "registry_current"
 ) -> DataFrame:
-    """Build the current-state table by merging the yearly files oldest first."""
+    """Build the current-state table from the oldest yearly file and merge the others into it."""
     trials = read_trials(spark, base_dir)
-    drop_table(spark, table)
-    for year in sorted(distinct_values(trials, "file_year"), key=int):
+    years = sorted(distinct_values(trials, "file_year"), key=int)
+    replace_table(latest_versions(trials.where(F.col("file_year").isin(years[:1]))), table)
+    for year in years[1:]:
         upsert_latest(spark, trials.where(F.col("file_year") == F.lit(year)), table)
     return spark.table(table).select(*TRIALS_COLUMNS)
 

@@ -1,7 +1,9 @@
 """Catalog tables: replace, register, partitioned loads and keyed merges.
 
-All writers are rerun-safe: a rerun replaces what an earlier run wrote
-instead of appending a second copy.
+Data is first written in full to a fresh folder on shared storage; only then
+is the catalog pointed at it. A failed write leaves the old table as it was, a
+table can be replaced by a query that reads it, and a new process with an
+empty catalog can write again over the same warehouse.
 """
 
 from __future__ import annotations
@@ -12,18 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulant.session import fresh_path
 
-def replace_table(
-    df: DataFrame,
-    name: str,
-    partition_by: Sequence[str] | None = None,
-    fmt: str = "parquet",
-) -> None:
-    """Create or fully replace a managed catalog table with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+
+def replace_table(df: DataFrame, name: str) -> None:
+    """Create or fully replace a catalog table with ``df``."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({ddl_of(df.schema)}) USING parquet LOCATION '{path}'")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -35,43 +35,41 @@ def ddl_of(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def create_declared_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str = "parquet") -> None:
-    """``CREATE TABLE`` with a declared schema (no inference)."""
-    spark.sql(f"CREATE TABLE {name} ({ddl_of(schema)}) USING {fmt}")
-
-
 def load_declared_table(
     spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, view: str | None = None
 ) -> DataFrame:
-    """Drop, create with ``schema`` and fill table ``name``; expose it as ``view``.
+    """Replace table ``name`` by the rows of ``df`` with ``schema``; expose it as ``view``.
 
     Rerunning in the same session or after a stop leaves exactly one copy of
-    every input row: the table is dropped and recreated, never appended to.
+    every input row.
     """
-    drop_table(spark, name)
-    create_declared_table(spark, name, schema)
-    df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(name)
+    replace_table(df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]), name)
     view = view or f"{name}_view"
     spark.table(name).createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def overwrite_partitions(
-    spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, partition_col: str
+    spark: SparkSession, df: DataFrame, name: str, schema: T.StructType, partition_col: str,
+    values: Sequence[str] | None = None,
 ) -> None:
-    """Replace exactly the partitions of ``name`` present in ``df``.
+    """Replace the partitions ``values`` of ``name``, by default those in ``df``.
 
-    The table is created partitioned by ``partition_col`` when absent. With
-    dynamic partition overwrite, partitions not present in ``df`` are left as
-    they are, so yearly loads can run in any order and rerun safely.
+    The table is created partitioned by ``partition_col`` when absent. Other
+    partitions are left as they are, so yearly loads can run in any order and
+    rerun safely. A given value without rows leaves an empty partition out.
     """
+    path = fresh_path(spark, name)
+    df.select(*[f.name for f in schema.fields]).write.partitionBy(partition_col).parquet(path)
+    loaded = {r[0] for r in df.select(partition_col).distinct().collect()}
     if not spark.catalog.tableExists(name):
-        cols = ddl_of(schema)
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({partition_col})")
-    ordered = [f.name for f in schema.fields if f.name != partition_col] + [partition_col]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.select(*[F.col(c) for c in ordered]).write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(
+            f"CREATE TABLE {name} ({ddl_of(schema)}) USING parquet PARTITIONED BY ({partition_col}) "
+            f"LOCATION '{fresh_path(spark, name)}'"
+        )
+    for value in sorted(loaded | set(values or [])):
+        part = f"PARTITION ({partition_col} = '{value}')"
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
+        if value in loaded:
+            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{path}/{partition_col}={value}'")
+    spark.catalog.refreshTable(name)

@@ -19,8 +19,9 @@ from tabulant.sources.catalog import replace_table
 from tabulant.sources.tables import REGISTRY_TEXT_COLUMNS, read_trial_lines
 
 # One field, preceded by its separator: a quoted field that ends where the
-# next separator (or the line) begins, else any run of non-separators.
-_FIELD_PATTERN = r'\|("(?:[^"]|"")*"(?=\||\z)|[^|]*)'
+# next separator (or the line) begins, else any run of non-separators. The
+# possessive groups keep long quoted fields from recursing in the matcher.
+_FIELD_PATTERN = r'\|("(?:[^"]++|"")*+"(?=\||\z)|[^|]*)'
 
 N_REGISTRY_FIELDS = len(REGISTRY_TEXT_COLUMNS)
 

@@ -14,10 +14,11 @@ readers take the newest complete version.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql import types as T
 
 
 def _epoch_ntz() -> Column:
@@ -74,23 +75,88 @@ def replace_sink(spark: SparkSession, target: str) -> Callable[[DataFrame, int],
     return write
 
 
+def _stored(spark: SparkSession, target: str, schema: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the complete versions with their ``version`` and ``day``; None if there are none."""
+    versions = [v for v in committed_versions(spark, target) if before is None or v < before]
+    if not versions:
+        return None
+    full = T.StructType.fromDDL(schema).add("version", "long").add("day", "date")
+    paths = [_version_path(target, v) for v in versions]
+    return spark.read.schema(full).option("basePath", target).parquet(*paths)
+
+
+def _days(batch: DataFrame) -> list:
+    """Days of a batch: a partition filter for what earlier batches wrote."""
+    return [r[0] for r in batch.select("day").distinct().collect()]
+
+
+def _latest_per_day(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("day").agg(F.max("version").alias("version"))
+    return rows.join(newest, ["day", "version"], "left_semi")
+
+
 def upsert_sink(
-    spark: SparkSession, target: str, keys: Sequence[str], schema: str
+    spark: SparkSession, target: str, keys: Sequence[str], schema: str, day: Column
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` body for update-mode results: rows replace rows with the same keys.
+
+    Results are kept by day, and a batch writes only the days that it touches.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("day", day).persist()
+        try:
+            earlier, merged = _stored(spark, target, schema, batch_id), rows
+            if earlier is not None:
+                state = _latest_per_day(earlier.where(F.col("day").isin(_days(rows)))).drop("version")
+                merged = state.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(_version_path(target, batch_id))
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def read_upserted(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The current result of an ``upsert_sink``."""
+    rows = _stored(spark, target, schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return _latest_per_day(rows).drop("version", "day")
+
+
+def append_new_sink(
+    spark: SparkSession, target: str, keys: Sequence[str], schema: str, day: Column,
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` body for update-mode results: rows replace rows with the same keys."""
+    """``foreachBatch`` body that appends rows whose keys were never written.
+
+    Rows may come at any time: each is compared with the earlier rows of its
+    own day, however long ago, so none is lost and none is written twice.
+    ``transform`` is applied to the new rows only.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed_versions(spark, target) if v < batch_id]
-        if earlier:
-            state = spark.read.schema(schema).parquet(_version_path(target, earlier[-1]))
-            merged = state.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        merged.write.mode("overwrite").parquet(_version_path(target, batch_id))
+        rows = batch.dropDuplicates(list(keys)).withColumn("day", day).persist()
+        try:
+            earlier, new = _stored(spark, target, schema, batch_id), rows
+            if earlier is not None:
+                known = earlier.where(F.col("day").isin(_days(rows))).select(*[F.col(k).alias(f"_{k}") for k in keys])
+                same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+                new = rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
+            transform(new).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(_version_path(target, batch_id))
+        finally:
+            rows.unpersist()
 
     return write
 
 
+def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All rows of an ``append_new_sink``."""
+    rows = _stored(spark, target, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("version", "day")
+
+
 def run_available(query_builder) -> None:
     """Start a query that processes everything available, then wait for it."""
     query = query_builder.trigger(availableNow=True).start()

@@ -2,9 +2,9 @@
 bounded lateness, and exactly-once scoring with a saved model.
 
 Readings arrive in ``received_at`` order; windows and watermarks use
-``read_at``, the measurement time. A watermark of ``lateness`` behind the
-latest measurement seen bounds both the deduplication state (repeated
-reading ids) and the window state.
+``read_at``, the measurement time. For the counts, a watermark of ``lateness``
+behind the latest measurement seen bounds both the deduplication state
+(repeated reading ids) and the window state. Scoring has no such limit.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tabulant.models.fault_models import score
 from tabulant.plans.faults import failing_columns
 from tabulant.sources.tables import FAULT_READINGS_SCHEMA
-from tabulant.streaming.common import as_event_time, as_wall_clock, read_latest, run_available, upsert_sink
+from tabulant.streaming.common import (
+    append_new_sink, as_event_time, as_wall_clock, read_appended, read_upserted, run_available, upsert_sink,
+)
 
 WINDOW_COUNTS_SCHEMA = "machine_id bigint, window_start timestamp_ntz, n_readings bigint, n_faults bigint"
 PREDICTIONS_SCHEMA = (
@@ -61,9 +63,9 @@ def windowed_counts(
     run_available(
         out.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert_sink(spark, target_dir, ["machine_id", "window_start"], WINDOW_COUNTS_SCHEMA))
+        .foreachBatch(upsert_sink(spark, target_dir, ["machine_id", "window_start"], WINDOW_COUNTS_SCHEMA, F.to_date("window_start")))
     )
-    return read_latest(spark, target_dir, WINDOW_COUNTS_SCHEMA)
+    return read_upserted(spark, target_dir, WINDOW_COUNTS_SCHEMA)
 
 
 def fault_stream_scoring(
@@ -73,14 +75,13 @@ def fault_stream_scoring(
     target_dir: str,
     quarantine_dir: str,
     checkpoint_dir: str,
-    lateness: str = "4 days",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Score arriving readings once each and append the predictions.
 
     Invalid readings go to ``quarantine_dir`` (a file sink, exactly once).
-    Valid readings are deduplicated by id within the watermark and scored in
-    ``foreachBatch``; batch ``N`` writes its own folder, replaced on replay.
+    Valid readings are scored once per id, however late they come; a batch
+    writes its own folder, replaced on replay.
     """
     model = PipelineModel.load(model_path)
     rows = arrival_stream(spark, landing_dir, files_per_trigger).withColumn("failing_columns", failing_columns())
@@ -91,31 +92,14 @@ def fault_stream_scoring(
         .option("checkpointLocation", checkpoint_dir + "/quarantine")
         .outputMode("append")
     )
-    valid = (
-        rows.where(F.size("failing_columns") == 0)
-        .drop("failing_columns")
-        .withWatermark("_event", lateness)
-        .dropDuplicatesWithinWatermark(["reading_id"])
-        .drop("_event")
-    )
+    valid = rows.where(F.size("failing_columns") == 0).drop("failing_columns", "_event")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scored = score(model, batch, keep=["reading_id", "machine_id", "read_at"])
-        scored.write.mode("overwrite").parquet(f"{target_dir}/batch={batch_id:012d}")
+    def scored(new: DataFrame) -> DataFrame:
+        return score(model, new, keep=["reading_id", "machine_id", "read_at", "day"])
 
     run_available(
         valid.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir + "/scores")
-        .foreachBatch(write)
+        .foreachBatch(append_new_sink(spark, target_dir, ["reading_id"], PREDICTIONS_SCHEMA, F.to_date("read_at"), scored))
     )
-    return read_batches(spark, target_dir, PREDICTIONS_SCHEMA)
-
-
-def read_batches(spark: SparkSession, target_dir: str, schema: str) -> DataFrame:
-    """All batch folders written by a ``foreachBatch`` append sink."""
-    from tabulant.streaming.common import _fs
-
-    fs, root = _fs(spark, target_dir)
-    if not fs.exists(root) or not [s for s in fs.listStatus(root) if s.getPath().getName().startswith("batch=")]:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target_dir}/batch=*")
+    return read_appended(spark, target_dir, PREDICTIONS_SCHEMA)

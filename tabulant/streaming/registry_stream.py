@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulant.sources.catalog import ddl_of
 from tabulant.sources.tables import TRIALS_SCHEMA
-from tabulant.streaming.common import as_event_time, read_latest, replace_sink, run_available
+from tabulant.streaming.common import append_new_sink, read_appended, read_latest, replace_sink, run_available
 
 TRIALS_COLUMNS = [f.name for f in TRIALS_SCHEMA.fields]
 
@@ -30,27 +31,21 @@ def registry_stream_ingest(
     landing_dir: str,
     target_dir: str,
     checkpoint_dir: str,
-    lateness: str = "1 day",
     files_per_trigger: int = 1,
 ) -> DataFrame:
     """Append distinct registry rows to ``target_dir`` exactly once.
 
-    Exact repeats share their landing time, so deduplicating on all columns
-    with a watermark on the landing time keeps the state bounded to rows
-    landed within ``lateness``. The Parquet file sink commits each batch in
-    its own log, which makes the append exactly-once across restarts.
+    Exact repeats share their landing time, so each batch is compared with
+    the stored rows of its landing days only. Rows may arrive in any order.
     """
-    rows = landing_stream(spark, landing_dir, files_per_trigger).withColumn(
-        "_event", as_event_time(F.col("landed_at"))
-    )
-    distinct = rows.withWatermark("_event", lateness).dropDuplicates(TRIALS_COLUMNS + ["_event"]).drop("_event")
+    schema = ddl_of(TRIALS_SCHEMA)
     run_available(
-        distinct.writeStream.format("parquet")
-        .option("path", target_dir)
+        landing_stream(spark, landing_dir, files_per_trigger)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        .foreachBatch(append_new_sink(spark, target_dir, TRIALS_COLUMNS, schema, F.to_date("landed_at")))
     )
-    return spark.read.schema(TRIALS_SCHEMA).parquet(target_dir)
+    return read_appended(spark, target_dir, schema)
 
 
 STATUS_COUNTS_SCHEMA = "file_year string, status string, n bigint"
