@@ -30,7 +30,7 @@ from tabulant.llm.texts import slices, with_computed
 
 SPACE = "▁"
 #: Words whose pieces a worker keeps for its next texts, and pairs of pieces.
-KEPT_WORDS, KEPT_PAIRS = 600_000, 1_000_000
+KEPT_WORDS, KEPT_PAIRS = 350_000, 500_000
 
 _UNIT = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
 _loaded: dict[int, "PieceModel"] = {}
@@ -49,7 +49,7 @@ class PieceModel:
         self.score = {p: model.get_score(i) for p, i in self.ids.items()}
         self.merged = all(float(s).is_integer() for s in self.score.values())
         self.unknown = model.unk_id()
-        self._build_automaton()
+        self.steps: list[dict[str, int]] = []
         self.packed = [np.int32(i).tobytes() for i in range(size)]
         self.words: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
@@ -64,7 +64,7 @@ class PieceModel:
 
         ``ending`` lists the pieces that end a state, the longest first.
         """
-        self.steps: list[dict[str, int]] = [{}]
+        self.steps = [{}]
         own: list[list[tuple[int, int]]] = [[]]
         for piece, i in self.ids.items():
             state = 0
@@ -118,6 +118,8 @@ class PieceModel:
         state, the last piece (-1 for a character without one), its length, and
         the score.
         """
+        if not self.steps:  # not needed to decode
+            self._build_automaton()
         pairs, known, ending, merged, packed = self.pairs, self.known, self.ending, self.merged, self.packed
         stack, before, score = [(0, -1, 0, 0.0)], "", 0.0
         for unit in sorted(words):
