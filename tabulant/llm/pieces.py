@@ -30,7 +30,7 @@ from tabulant.llm.texts import slices, with_computed
 
 SPACE = "▁"
 #: Words whose pieces a worker keeps for its next texts, and pairs of pieces.
-KEPT_WORDS, KEPT_PAIRS = 350_000, 500_000
+KEPT_WORDS, KEPT_PAIRS = 150_000, 250_000
 
 _UNIT = re.compile(f" *[^ \n{SPACE}]+| +|[\n{SPACE}]")
 _loaded: dict[int, "PieceModel"] = {}
