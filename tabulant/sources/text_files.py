@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulant.functions.months import MONTH_ABBREVIATIONS
+from tabulant.sources.catalog import ddl_of
 
 
 def read_delimited(
@@ -19,13 +20,17 @@ def read_delimited(
     schema: T.StructType | None = None,
     header: bool = True,
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Quote-aware CSV scan. A declared schema is preferred: inference costs a
     pass over the data and can change types between files. Spaces around
     values are kept; an empty field reads as NULL, as CSV cannot tell the two
-    apart."""
+    apart. ``multi_line`` allows line breaks inside quotes; each file is then
+    read by one task. Columns of ``schema`` that folders name (``year=2021/``)
+    are taken from there."""
     reader = spark.read.option("header", header).option("sep", sep).option("quote", '"').option("escape", '"')
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = reader.option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -54,8 +59,13 @@ def read_split_lines(spark: SparkSession, path: str, sep: str = "|", drop_header
     return out.drop("_file")
 
 
-def register_external_csv(spark: SparkSession, name: str, path: str, sep: str = ",", replace: bool = True) -> DataFrame:
-    """Register a CSV location as an external catalog table (all columns text).
+def register_external_csv(
+    spark: SparkSession, name: str, path: str, sep: str = ",", replace: bool = True, schema: T.StructType | None = None
+) -> DataFrame:
+    """Register a CSV location as an external catalog table.
+
+    Without a ``schema`` the header names the columns, and all are text. Values
+    may hold line breaks inside quotes.
 
     Dropping an external table removes only its catalog entry, so the load
     can be rerun; the files stay where they are.
@@ -63,9 +73,10 @@ def register_external_csv(spark: SparkSession, name: str, path: str, sep: str =
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     escaped = sep.replace("'", "\\'")
+    columns = f"({ddl_of(schema)}) " if schema else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} USING csv "
-        f"OPTIONS (sep '{escaped}', header 'true', quote '\"', escape '\"') LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {name} {columns}USING csv "
+        f"OPTIONS (sep '{escaped}', header 'true', quote '\"', escape '\"', multiLine 'true') LOCATION '{path}'"
     )
     return spark.table(name)
 
