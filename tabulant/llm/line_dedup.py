@@ -188,7 +188,7 @@ def _with_repeats(docs: DataFrame, id_column: str, text_column: str, least: int,
 
 
 def line_report(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 5, near: int = 10
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 5, near: int = 5
 ) -> DataFrame:
     """Each document's text without repeated lines, and their numbers.
 
@@ -204,7 +204,7 @@ def line_report(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 5, near: int = 10
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: int = 5, near: int = 5
 ) -> DataFrame:
     """The documents without the lines that ``line_report`` drops.
 

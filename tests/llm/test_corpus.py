@@ -41,6 +41,13 @@ def test_repeated_lines(spark):
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).collect()} == {1, 2, 4}
 
 
+def test_short_near_copies_go(spark):
+    line = "five words are quite enough"
+    rows = [(1, line), (2, f"{line} here\nown words of this second text"), (3, line.replace("quite", "just")), (4, "five words are")]
+    got = {r.doc_id: r.dropped_lines for r in line_dedup.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: [0], 3: [0], 4: []}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * 500, "a" if i % 3 else None) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
