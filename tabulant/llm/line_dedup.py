@@ -60,8 +60,9 @@ class Lines:
 
 
 def _line_hashes(least: int, near: int):
-    """Per line of at least ``least`` words: its hash, and those of its halves
-    if it has at least ``near`` words."""
+    """Per line of at least ``least`` words: its hash, its number of words, the
+    number of such lines in its text, and the hashes of its halves if it has at
+    least ``near`` words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,14 +80,16 @@ def _line_hashes(least: int, near: int):
                 keep = np.stack([size >= near, (size >= near) & ~again] * 2, axis=1)
                 ends = np.concatenate([[0], np.cumsum(keep.sum(axis=1))]).astype(np.int32)
                 rows = pa.array(lines.row[use])
+                of = np.bincount(lines.row[use], minlength=len(texts))[lines.row[use]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(rows), part.column("doc").take(rows), pa.array(lines.number[use].astype(np.int32)),
                      pa.array(mixed(lines.run(start, size) + size.astype(np.uint64)).view(np.int64)),
+                     pa.array(size.astype(np.int32)), pa.array(of.astype(np.int32)),
                      pa.ListArray.from_arrays(ends, halves[keep].view(np.int64))],
-                    names=["id", "doc", "number", "line", "halves"],
+                    names=["id", "doc", "number", "line", "size", "of", "halves"],
                 )
 
-    return run, "id long, doc long, number int, line long, halves array<long>"
+    return run, "id long, doc long, number int, line long, size int, of int, halves array<long>"
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,16 +158,22 @@ def _near_lines(texts: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _with_repeats(docs: DataFrame, id_column: str, text_column: str, least: int, near: int) -> tuple[DataFrame, str]:
-    """Add the numbers of the lines to drop, NULL for none, in a new column."""
+def _with_repeats(
+    docs: DataFrame, id_column: str, text_column: str, least: int, near: int, shortest: int
+) -> tuple[DataFrame, str, str]:
+    """Add the numbers of the lines to drop, NULL for none, in a new column.
+
+    A second one tells whether all lines of at least ``shortest`` words stand
+    earlier, also those that are too short to be dropped.
+    """
     taken = {c.lower() for c in docs.columns}
-    names = {c: next(n for i in range(len(taken) + 1) if (n := f"_{c}{i}") not in taken) for c in ("id", "doc", "drop")}
+    names = {c: next(n for i in range(len(taken) + 1) if (n := f"_{c}{i}") not in taken) for c in ("id", "doc", "drop", "all")}
     names["text"] = text_column
     keyed = docs.withColumns({
         names["id"]: F.col(id_column).cast("long"),
         names["doc"]: F.xxhash64(F.col(id_column), F.col(text_column)),
     })
-    run, schema = _line_hashes(least, near)
+    run, schema = _line_hashes(shortest, max(least, near))
     texts = keyed.select(*[F.col(names[c]).alias(c) for c in ("id", "doc", "text")])
     lines = stored(texts.mapInArrow(run, schema), "lines")
     place = F.struct("id", "doc", "number")
@@ -177,14 +186,18 @@ def _with_repeats(docs: DataFrame, id_column: str, text_column: str, least: int,
         lines.join(known, "line")
         .filter(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
         .groupBy(F.col("doc").alias(names["doc"]))
-        .agg(F.collect_set("number").alias(names["drop"]))
+        .agg(
+            F.collect_set(F.when(F.col("size") >= least, F.col("number"))).alias(names["drop"]),
+            (F.size(F.collect_set("number")) == F.max("of")).alias(names["all"]),
+        )
+        .filter(F.size(names["drop"]) > 0)
     )
     parts = F.split(F.col(text_column), "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(names["drop"]))
     text = F.when(F.col(names["drop"]).isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(rest, lambda i: F.get(parts, i)), "\n")
     )
-    return keyed.join(drops, names["doc"], "left").withColumn(text_column, text), names["drop"]
+    return keyed.join(drops, names["doc"], "left").withColumn(text_column, text), names["drop"], names["all"]
 
 
 def line_report(
@@ -198,7 +211,7 @@ def line_report(
     stay. A NULL text stays NULL; rows that repeat an id with its text are
     treated as one document; documents without an id come first.
     """
-    result, drop = _with_repeats(docs, id_column, text_column, least, near)
+    result, drop, _ = _with_repeats(docs, id_column, text_column, least, near, least)
     numbers = F.coalesce(F.array_sort(drop), F.array().cast("array<int>"))
     return result.select(id_column, text_column, numbers.alias("dropped_lines"))
 
@@ -208,13 +221,11 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """The documents without the lines that ``line_report`` drops.
 
-    Documents that lose all their lines of ``least`` words go too: all that
-    they say stands elsewhere.
+    Documents that lose lines go altogether if each line that is left, however
+    short, also stands earlier: all that they say stands elsewhere.
     """
-    result, drop = _with_repeats(docs, id_column, text_column, least, near)
-    line = rf"(?:[^\x20\x09-\x0D]++[\x20\x09\x0B-\x0D]++){{{least - 1}}}[^\x20\x09-\x0D]"
-    emptied = F.col(drop).isNotNull() & ~F.col(text_column).rlike(line)
-    return result.filter(~emptied).select(*docs.columns)
+    result, _, repeated = _with_repeats(docs, id_column, text_column, least, near, 1)
+    return result.filter(~F.coalesce(repeated, F.lit(False))).select(*docs.columns)
 
 
 def line_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_repeated_lines(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.dropped_lines) for r in line_dedup.line_report(table).collect()}
     assert got == {1: (rows[0][1], []), 2: ("short\nother words that stand only here", [0]), 3: ("x", [1]), 4: (None, [])}
-    assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).collect()} == {1, 2, 4}
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(table).collect()} == {1, 2, 3, 4}
 
 
 def test_short_near_copies_go(spark):
@@ -48,6 +48,13 @@ def test_short_near_copies_go(spark):
     assert got == {1: [], 2: [0], 3: [0], 4: []}
 
 
+def test_texts_with_own_short_lines_stay(spark):
+    line = "this text may be used under the usual terms"
+    rows = [(1, f"{line}\nshort"), (2, f"{line}\nmilk\nbread"), (3, f"{line}\n\nbread\nshort"), (4, f"我们今天去公园\n{line}"), (5, f"{line}\nown\nown"), (6, line)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "milk\nbread", 4: "我们今天去公园", 5: "own\nown"}
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * 500, "a" if i % 3 else None) for i in range(120)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
