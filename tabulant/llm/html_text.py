@@ -3,10 +3,12 @@
 A streaming parser cuts a page into lines: the text between block elements.
 For each line the ratio of text to tags is taken, and the ratios are smoothed
 along the page with a Gaussian, so that a short paragraph between long ones
-counts as content. Lines above a threshold form the content clusters. The
-element that holds most of their text is the article, and all its lines are
-returned, except those in menus, adverts, forms, comments and other parts that
-say what they are by tag, role or class.
+counts as content. Lines above a threshold form the content clusters. If the
+page names its article, all lines of it are returned. Otherwise these are the
+lines of the element that holds most of the clusters' text, and of all others
+around it but lists of links outside the clusters. Menus, adverts, forms,
+comments and other parts that say what they are by tag, role or class are left
+out everywhere.
 """
 
 from __future__ import annotations
@@ -53,16 +55,17 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, outside, region
         self.parent, self.kind = [0], [""]
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, region
+        self.lines: list[tuple[str, int, int, int]] = []  # text, tags, region, characters in links
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
+        self.in_link = False
 
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2]))
+            self.lines.append((text, self.tags, self.open[-1][2], self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -70,6 +73,8 @@ class _Lines(HTMLParser):
         elif tag == "br":
             self.text.append(" ")
         self.tags += 1
+        if tag == "a" or tag in REGIONS:  # a link left open ends with its region
+            self.in_link = tag == "a" and any(k == "href" for k, _ in attrs)
         if tag in VOID:
             return
         _, outside, region = self.open[-1]
@@ -93,6 +98,8 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "a" or tag in REGIONS:
+            self.in_link = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
@@ -103,6 +110,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(" ".join(data.split()))
 
 
 def main_text(page: str | None) -> str:
@@ -115,7 +124,7 @@ def main_text(page: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    texts, tags, regions = zip(*parser.lines)
+    texts, tags, regions, linked = zip(*parser.lines)
     length = np.array([len(t) for t in texts], float)
     ratio = length / np.maximum(tags, 1)
     reach = int(3 * SMOOTHING)
@@ -137,6 +146,10 @@ def main_text(page: str | None) -> str:
     inside = [i in best for i in range(len(held))]
     for i in range(1, len(held)):
         inside[i] = inside[i] or inside[parser.parent[i]]
+    if not named:
+        # Own text of each region, and how much of it is in links or content lines.
+        own, links, clustered = (np.bincount(regions, w, len(held)) for w in (length, linked, length * content))
+        inside = [i or not menu for i, menu in zip(inside, (2 * links > own) & (2 * clustered < own))]
     return "\n".join(t for t, r in zip(texts, regions) if inside[r])
 
 

@@ -114,6 +114,14 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<nav>only</nav>") == ""
 
 
+def test_main_text_across_regions():
+    long = [f"Paragraph {i} goes on for quite a while, so that it weighs as much as any other here." for i in range(9)]
+    menu = "<div>" + "".join(f"<p><a href='/{i}'>Go {i}</a></p>" for i in range(12)) + "</div>"
+    parts = [["Headline"], ["An introduction.", long[0]], long[1:7], ["Last section", long[7], "Milk", "Bread"]]
+    page = "<body>" + menu + "".join("<div>" + "".join(f"<p>{t}</p>" for t in part) + "</div>" for part in parts) + "</body>"
+    assert html_text.main_text(page) == "\n".join(t for part in parts for t in part)
+
+
 def test_conversations(spark):
     # Made-up turns; some texts look like control strings.
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] a"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|end|>"), (3, None, None, None)]
