@@ -33,6 +33,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, upper.lower()), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def poor_page(html: Column) -> Column:
+    """Whether a page's text is poor: under 20 words, more than one symbol for
+    ten words, or over 30 percent repeated lines. NULL for a missing page."""
+    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
+    lines = F.filter(F.split(shown, r"<[^>]*>"), lambda t: F.trim(t) != "")
+    text = F.array_join(lines, " ")
+    words = F.regexp_count(text, F.lit(r"\S+"))
+    symbols = F.regexp_count(text, F.lit(r"&(?:amp|lt|gt);|(?<!&)[#*$%|]"))
+    repeated = F.size(lines) - F.size(F.array_distinct(lines))
+    return F.when(F.length(html) > 0, (words < 20) | (10 * symbols > words) | (10 * repeated > 3 * F.size(lines)))
+
+
 def _ruled(rules: tuple[tuple[str, str], ...]) -> Column:
     """The longest rule that fits ``host`` and ``path``, with its action."""
     fits = []
@@ -88,7 +100,7 @@ def judge_urls(
     A rule has an action and a host with the start of a path; it also fits all
     subdomains, and the longest fitting rule decides. Other URLs are blocked if
     the smoothed share of bad examples of their template is at least ``reject``.
-    Examples are the URLs that a rule decides and, if given, those whose
+    Examples are the URLs that a rule decides and, if given, those others whose
     ``bad_column`` isn't NULL. A NULL URL or one without ``://`` has an empty
     host and path, and is allowed unless its template is rejected.
     """
@@ -99,7 +111,7 @@ def judge_urls(
     deep = F.size(parts) > LEVELS
     segments = F.when(deep, F.concat(F.slice(parts, 1, LEVELS), F.array(F.array_join(F.slice(parts, LEVELS + 1, F.greatest(F.size(parts), F.lit(1))), "/")))).otherwise(parts)
     urls = urls.select("*", _ruled(rules).alias("ruled"), segments.alias("segments"))
-    example = F.coalesce("bad", F.col("ruled.action") == "block")
+    example = F.coalesce(F.col("ruled.action") == "block", "bad")
     shapes = urls.groupBy("host", "segments").agg(
         F.count("*").alias("n"), F.count_if(~example).alias("good"), F.count_if(example).alias("bad")
     )
@@ -114,5 +126,6 @@ def judge_urls(
 
 
 def judge_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts for the URLs of all ``pages``."""
-    return judge_urls(spark.read.parquet(f"{base_dir}/pages.parquet"))
+    """Verdicts for the URLs of all ``pages``; poor pages are the bad examples."""
+    pages = spark.read.parquet(f"{base_dir}/pages.parquet")
+    return judge_urls(pages.select("page_id", "url", poor_page(F.col("html")).alias("poor")), bad_column="poor")

@@ -105,6 +105,15 @@ def test_url_rules(spark):
     }
 
 
+def test_poor_pages_teach_url_templates(spark, tmp_path):
+    # Made-up pages: those under /deals hold little but symbols.
+    rows = [(i, f"http://a.com/{'deals' if i % 2 else 'news'}/{i}", "<p>" + " ".join(_text(i)) + ("$$$ " * 30 if i % 2 else "") + "</p>") for i in range(40)]
+    rows += [(40, "http://a.com/deals/40", None), (41, "http://a.com/news/41", "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: r.verdict for r in urls.judge_urls_job(spark, str(tmp_path)).collect()}
+    assert got == {i: "block" if "deals" in url else "allow" for i, url, _ in rows}
+
+
 def test_main_text():
     page = (
         "<body><nav><a>Menu</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>Some  text<p>More"
