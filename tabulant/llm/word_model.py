@@ -28,7 +28,7 @@ from tabulant.llm.texts import mixed, slices, split_words, with_computed, word_h
 CLASSES, BUCKETS, FEATURES = 32, 1 << 13, 4
 #: Last bytes of a word that set its class.
 ENDING = 3
-#: Rounds of training after the first; each uses another part of the texts.
+#: Rounds of training after the first; each goes through all texts.
 ROUNDS = 2
 #: Words at least this frequent are sent to all tasks, so at most so many are;
 #: the counts of the others are joined.
@@ -128,17 +128,15 @@ def train(texts: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarra
     """Weights and class priors from the column ``text``.
 
     The first round expects of every feature what the classes' shares imply,
-    which needs no predictions. Each further round goes through its own part
-    of the texts.
+    which needs no predictions. Each further round goes through all texts.
     """
     met, _ = _summed(texts, None, None)
     share = (met.sum(axis=0) + 1) / (met.sum() + CLASSES)
     expected = met.sum(axis=1, keepdims=True) * share
     weights = np.log((met + DAMPING * share) / (expected + DAMPING * share)) / FEATURES
     prior = np.log(share).astype(np.float32)
-    for turn in range(rounds):
-        part = texts.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
-        met, expected = _summed(part, weights.astype(np.float32), prior)
+    for _ in range(rounds):
+        met, expected = _summed(texts, weights.astype(np.float32), prior)
         weights += np.log((met + DAMPING * share) / (expected + DAMPING * share)) / FEATURES
     return weights.astype(np.float32), prior
 

@@ -153,6 +153,13 @@ def test_model_beats_word_counts(spark):
     assert {r.n_tokens for r in got if r.doc_id == 999} == {1}
 
 
+def test_every_round_learns_from_all_texts(spark, monkeypatch):
+    seen, summed = [], word_model._summed
+    monkeypatch.setattr(word_model, "_summed", lambda texts, *rest: seen.append(texts.count()) or summed(texts, *rest))
+    word_model.train(spark.createDataFrame([(" ".join(_text(i)),) for i in range(20)], "text string"), rounds=2)
+    assert seen == [20, 20, 20]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (near_duplicates.near_duplicates, line_dedup.line_report, mixing.mix_report, pieces.encode_texts, quality.quality_report):
