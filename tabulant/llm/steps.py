@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from tabulant.session import fresh_path
 
 
-def _written(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+def written(df: DataFrame, label: str, partition: str | None = None) -> tuple[DataFrame, str]:
+    """Like ``stored``, with the new folder's path, so that it can be removed.
+
+    With ``partition`` there is a folder for each value of that column, and a
+    filter on it reads only these.
+    """
     path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
@@ -21,10 +26,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     that read them, and the planner knows the table's size, so that it
     broadcasts the table in a join only below its own threshold.
     """
-    return _written(df, label)[0]
+    return written(df, label)[0]
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def removed(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``written`` made."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -57,14 +63,14 @@ def components(links: DataFrame, label: str) -> DataFrame:
     """
     spark = links.sparkSession
     a, b = links.columns
-    now, path = _written(
+    now, path = written(
         links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a <> b").distinct(), label
     )
     sign = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     before, state = None, now.agg(sign).first()[0]
     while state != before:
         before, done = state, path
-        now, path = _written(_to_smallest(_to_smallest(now, True), False), label)
+        now, path = written(_to_smallest(_to_smallest(now, True), False), label)
         state = now.agg(sign).first()[0]
-        _remove(spark, done)
+        removed(spark, done)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
