@@ -146,16 +146,15 @@ def finer_masks(mask: int, runs: int) -> list[int]:
 
 def _sharded(classes: DataFrame, radius: int) -> DataFrame:
     """``classes`` by shard, which fixes the bits ``part`` under ``mask``; shards of one are left out."""
-    spark, shards = classes.sparkSession, []
-    masks, rest = [0], classes.withColumn("mask", F.lit(0).cast("long"))
+    shards, masks, rest = [], [0], classes.withColumn("mask", F.lit(0).cast("long"))
     while masks:
-        finer = [(m, f) for m in masks for f in finer_masks(m, radius + 1)]
-        table = spark.createDataFrame([(_signed(m), _signed(f)) for m, f in finer], "mask long, finer long")
-        spread = rest.join(F.broadcast(table), "mask").select("first", "bits", F.col("finer").alias("mask"))
+        finer = {m: finer_masks(m, radius + 1) for m in masks}
+        lists = [c for m, all_ in finer.items() for c in (F.lit(_signed(m)).cast("long"), F.array(*[F.lit(_signed(f)).cast("long") for f in all_]))]
+        spread = rest.select("first", "bits", F.explode(F.element_at(F.create_map(*lists), F.col("mask"))).alias("mask"))
         spread = spread.withColumn("part", F.col("bits").bitwiseAND(F.col("mask")))
         sizes = spread.groupBy("mask", "part").agg(F.count("*").alias("size")).filter("size > 1")
         sized = stored(spread.join(sizes, ["mask", "part"]), "fingerprint-shards")
-        masks = sorted({f for _, f in finer})
+        masks = sorted({f for all_ in finer.values() for f in all_})
         # With so few bits left, a shard cannot be larger.
         final = 1 << BITS - min(m.bit_count() for m in masks) <= SHARD
         shards.append(sized if final else sized.filter(f"size <= {SHARD}"))
