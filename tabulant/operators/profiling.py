@@ -11,8 +11,10 @@ value, so the shuffle carries one row per distinct value and task.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,51 +128,54 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 36) -> DataFram
     ).orderBy("attribute", "bin")
 
 
-#: Bandwidths beyond which exp(-z^2 / 2) is zero in double precision.
-KERNEL_REACH = 39.0
+#: Values whose kernels are worked out together.
+KERNEL_BATCH = 4096
+
+
+def _kernel_sums(grids: dict[str, np.ndarray], widths: dict[str, float]):
+    """Per task, the sum of all kernels at each grid point of each column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {c: np.zeros(len(x)) for c, x in grids.items()}
+        for batch in batches:
+            for c, x in grids.items():
+                values = batch.column(c).to_numpy(zero_copy_only=False)
+                values = values[np.isfinite(values)]
+                for start in range(0, len(values), KERNEL_BATCH):
+                    z = (x - values[start : start + KERNEL_BATCH, None]) / widths[c]
+                    sums[c] += np.exp(-0.5 * z * z).sum(axis=0)
+        for c, total in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([c] * len(total)), pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["attribute", "point", "kernels"]
+            )
+
+    return run, "attribute string, point int, kernels double"
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid of ``points`` per column.
 
-    Bandwidth is ``stddev_samp * n^(-1/5)``. Values are counted per distinct
-    value first; each distinct value then adds its kernel to every grid point
-    where that is not zero in double precision, and the contributions are
-    summed with a partial aggregate. Columns with
-    fewer than two values or no spread give no rows.
+    Bandwidth is ``stddev_samp * n^(-1/5)``. Each task adds up the kernels of
+    its own values at all grid points, so only ``points`` sums per column and
+    task are shuffled, however many values there are. Columns with fewer than
+    two values or no spread give no rows.
     """
-    values = finite_values(df, columns)
-    stats = values.groupBy("attribute").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.stddev_samp("value").alias("_sd"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-    )
-    stats = stats.where((F.col("_n") >= 2) & (F.col("_max") > F.col("_min")) & (F.col("_sd") > 0))
-    stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).withColumn(
-        "_step", (F.col("_max") - F.col("_min")) / F.lit(points - 1)
-    )
-    counts = values.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("_c"))
-    v = F.col("value")
-    j_lo = F.greatest(F.lit(0), F.ceil((v - F.lit(KERNEL_REACH) * F.col("_h") - F.col("_min")) / F.col("_step")))
-    j_hi = F.least(F.lit(points - 1), F.floor((v + F.lit(KERNEL_REACH) * F.col("_h") - F.col("_min")) / F.col("_step")))
-    near = join_small(counts, stats, ["attribute"]).where(j_lo <= j_hi)
-    spread = near.select(
-        "attribute", "value", "_c", "_h", "_min", "_step",
-        F.explode(F.sequence(j_lo.cast("int"), j_hi.cast("int"))).alias("point"),
-    )
-    x = F.col("_min") + F.col("point") * F.col("_step")
-    z = (x - F.col("value")) / F.col("_h")
-    kern = F.col("_c") * F.exp(F.lit(-0.5) * z * z)
-    sums = spread.groupBy("attribute", "point").agg(F.sum(kern).alias("_k"))
-    grid = stats.select(
-        "attribute", "_n", "_h", "_min", "_step",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    finite = {c: F.when(is_finite(F.col(c)), F.col(c)) for c in columns}
+    stats = values.agg(*[F.struct(F.count(v), F.stddev_samp(v), F.min(v), F.max(v)).alias(c) for c, v in finite.items()]).first()
+    grids, widths, scales = {}, {}, {}
+    for c in columns:
+        n, spread, low, high = stats[c]
+        if n >= 2 and high > low and spread > 0:
+            grids[c] = low + np.arange(points) * ((high - low) / (points - 1))
+            widths[c] = spread * n**-0.2
+            scales[c] = n * widths[c] * math.sqrt(2 * math.pi)
+    sums = values.mapInArrow(*_kernel_sums(grids, widths)).groupBy("attribute", "point").agg(F.sum("kernels").alias("kernels"))
+    grid = df.sparkSession.createDataFrame(
+        [(c, i, float(x), scales[c]) for c, all_ in grids.items() for i, x in enumerate(all_)], "attribute string, point int, x double, scale double"
     )
-    joined = grid.join(sums, ["attribute", "point"], "left")
-    density = F.coalesce(F.col("_k"), F.lit(0.0)) / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
-    return joined.select(
-        "attribute", "point", (F.col("_min") + F.col("point") * F.col("_step")).alias("x"), density.alias("density")
+    return grid.join(sums, ["attribute", "point"]).select(
+        "attribute", "point", "x", (F.col("kernels") / F.col("scale")).alias("density")
     ).orderBy("attribute", "point")
 
 

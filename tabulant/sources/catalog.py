@@ -1,9 +1,12 @@
 """Catalog tables: replace, register, partitioned loads and keyed merges.
 
 Data is first written in full to a fresh folder on shared storage; only then
-is the catalog pointed at it. A failed write leaves the old table as it was, a
-table can be replaced by a query that reads it, and a new process with an
-empty catalog can write again over the same warehouse.
+is the catalog pointed at it, in one step. A stop at any point leaves the old
+or the new table, a table can be replaced by a query that reads it, and a new
+process with an empty catalog can write again over the same warehouse.
+
+The folder that a table had before is deleted if this process wrote it.
+DataFrames that still read the old version must be evaluated before.
 """
 
 from __future__ import annotations
@@ -17,13 +20,38 @@ from pyspark.sql import types as T
 from tabulant.session import fresh_path
 
 
+#: Folders written by this process, by application, table and partition.
+_current: dict[tuple[str, str, str | None], str] = {}
+
+
+def _switched(spark: SparkSession, name: str, path: str | None, partition: str | None = None) -> None:
+    """Remember a new folder, if any, and delete the one that it replaces."""
+    key = (spark.sparkContext.applicationId, name, partition)
+    old = _current.pop(key, None)
+    if path:
+        _current[key] = path
+    if old:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(df: DataFrame, name: str) -> None:
-    """Create or fully replace a catalog table with ``df``."""
+    """Create or fully replace a catalog table with ``df``.
+
+    A table that keeps its columns only changes its location. If the columns
+    change, the catalog has no single step for it: the old table is dropped
+    first, and a stop right then leaves none.
+    """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
-    drop_table(spark, name)
-    spark.sql(f"CREATE TABLE {name} ({ddl_of(df.schema)}) USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(name) and ddl_of(spark.table(name).schema) == ddl_of(df.schema):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        drop_table(spark, name)
+        spark.sql(f"CREATE TABLE {name} ({ddl_of(df.schema)}) USING parquet LOCATION '{path}'")
+    _switched(spark, name, path)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -67,9 +95,14 @@ def overwrite_partitions(
             f"CREATE TABLE {name} ({ddl_of(schema)}) USING parquet PARTITIONED BY ({partition_col}) "
             f"LOCATION '{fresh_path(spark, name)}'"
         )
+    there = {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     for value in sorted(loaded | set(values or [])):
-        part = f"PARTITION ({partition_col} = '{value}')"
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
-        if value in loaded:
-            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{path}/{partition_col}={value}'")
+        part, folder = f"PARTITION ({partition_col} = '{value}')", f"{path}/{partition_col}={value}"
+        if value not in loaded:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {part}")
+        elif f"{partition_col}={value}" in there:
+            spark.sql(f"ALTER TABLE {name} {part} SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD {part} LOCATION '{folder}'")
+        _switched(spark, name, folder if value in loaded else None, value)
     spark.catalog.refreshTable(name)

@@ -44,6 +44,47 @@ def test_failed_write_keeps_the_old_table(spark):
     assert spark.table("t_kept").count() == 3
 
 
+def _locations(spark, name):
+    return [r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect() if r["col_name"] == "Location"]
+
+
+def test_stop_at_any_statement_leaves_a_whole_table(spark, monkeypatch):
+    """A stop is made up here by failing the first, second, ... catalog statement."""
+    replace_table(spark.range(3), "t_whole")
+    usual = type(spark).sql
+    for allowed in range(4):
+        left = [allowed]
+
+        def sql(self, *args, **kwargs):
+            left[0] -= 1
+            if left[0] < 0:
+                raise RuntimeError("stopped")
+            return usual(self, *args, **kwargs)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(spark), "sql", sql)
+            try:
+                replace_table(spark.range(5), "t_whole")
+            except RuntimeError:
+                pass
+        assert spark.table("t_whole").count() in (3, 5)
+    assert spark.table("t_whole").count() == 5
+
+
+def test_old_versions_are_removed(spark, sf_small):
+    replace_table(spark.range(3), "t_versions")
+    old = _locations(spark, "t_versions")[0].removeprefix("file:")
+    assert os.path.isdir(old)
+    replace_table(spark.table("t_versions").withColumn("id", F.col("id") + 1), "t_versions")
+    assert not os.path.exists(old) and {r.id for r in spark.table("t_versions").collect()} == {1, 2, 3}
+    replace_table(spark.range(2).toDF("other"), "t_versions")
+    assert spark.table("t_versions").columns == ["other"] and spark.table("t_versions").count() == 2
+    trials = read_trials(spark, sf_small)
+    load_years(spark, trials, "t_versions_by_year")
+    load_years(spark, trials, "t_versions_by_year", ["2020"])
+    assert spark.table("t_versions_by_year").count() == trials.count()
+
+
 def test_year_without_rows_is_cleared(spark, sf_small):
     trials = read_trials(spark, sf_small)
     load_years(spark, trials, "t_cleared")
