@@ -21,9 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulant.llm.steps import stored
+from tabulant.llm.steps import bitmap, in_bitmap, removed, stored, written
 from tabulant.llm.texts import mixed, slices, split_words, word_hashes
 
+#: Documents and lines are told apart in bitmaps of so many bits, as a power of two.
+PLACE_BITS = 24
+
 _RATIO = 0x9E3779B97F4A7C15
 _powers = np.ones((2, 1), np.uint64)
 
@@ -92,46 +95,55 @@ def _line_hashes(least: int, near: int):
     return run, "id long, doc long, number int, line long, size int, of int, halves array<long>"
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words and hashed deletion variants of the lines listed in ``wanted``."""
-    for batch in batches:
-        for part, texts in slices(batch, "text"):
-            lines = Lines(texts)
-            at = {key: i for i, key in enumerate(zip(lines.row.tolist(), lines.number.tolist()))}
-            buffer, words, rows = lines.words.buffer.tobytes(), lines.words, []
-            for row, wanted in enumerate(part.column("wanted").to_pylist()):
-                for number in wanted:
-                    i = at[row, number]
-                    start, size = int(lines.first[i]), int(lines.size[i])
-                    place = np.arange(size)
-                    less = lines.without(np.full(size, start), np.full(size, size), place)
+def _line_place(doc, number):
+    """A number below ``2**PLACE_BITS`` for a line of a document."""
+    return (doc ^ number * 40503) & (1 << PLACE_BITS) - 1
+
+
+def _variants(wanted: np.ndarray):
+    """Words and hashed deletion variants of the lines whose place is in the bitmap ``wanted``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                lines = Lines(texts)
+                place = _line_place(part.column("doc").to_numpy()[lines.row], lines.number.astype(np.int64))
+                use = np.flatnonzero(in_bitmap(wanted, place))
+                buffer, words, rows = lines.words.buffer.tobytes(), lines.words, []
+                for i, start, size in zip(use.tolist(), lines.first[use].tolist(), lines.size[use].tolist()):
+                    less = lines.without(np.full(size, start), np.full(size, size), np.arange(size))
                     whole = lines.run(np.array([start]), np.array([size]))
-                    own = range(start, start + size)
                     rows.append((
-                        row, number, [buffer[words.start[w] : words.end[w]] for w in own],
+                        [buffer[words.start[w] : words.end[w]] for w in range(start, start + size)],
                         int(mixed(whole + np.uint64(size)).view(np.int64)[0]),
                         mixed(less + np.uint64(size - 1)).view(np.int64),
                     ))
-            if rows:
-                row, number, own, whole, less = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), part.column("doc").take(pa.array(row)), pa.array(number, pa.int32()),
-                     pa.array(own, pa.list_(pa.binary())), pa.array(whole, pa.int64()), pa.array(less, pa.list_(pa.int64()))],
-                    names=["id", "doc", "number", "words", "line", "less"],
-                )
+                if rows:
+                    row, (own, whole, less) = pa.array(lines.row[use]), zip(*rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id").take(row), part.column("doc").take(row), pa.array(lines.number[use].astype(np.int32)),
+                         pa.array(own, pa.list_(pa.binary())), pa.array(whole, pa.int64()), pa.array(less, pa.list_(pa.int64()))],
+                        names=["id", "doc", "number", "words", "line", "less"],
+                    )
+
+    return run, "id long, doc long, number int, words array<binary>, line long, less array<long>"
 
 
-def _near_lines(texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Lines (by hash) that have an earlier line within one word."""
-    halves = stored(classes.filter(F.size("halves") > 0).select("line", F.explode("halves").alias("half")), "line-halves")
+def _near_lines(texts: DataFrame, classes: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Lines (by hash) that have an earlier line within one word, and the
+    folders that can go once these lines are known."""
+    halves, halves_path = written(classes.filter(F.size("halves") > 0).select("line", F.explode("halves").alias("half")), "line-halves")
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a < b")
     suspects = halves.join(shared.select("half"), "half").select("line").distinct()
-    wanted = (
-        classes.join(suspects, "line").groupBy("first.doc").agg(F.collect_set("first.number").alias("wanted"))
+    wanted, wanted_path = written(classes.join(suspects, "line").select("line", "first.doc", "first.number"), "line-suspects")
+    removed(texts.sparkSession, halves_path)
+    # Texts aren't shuffled to find their lines. The bitmap lets through some
+    # lines too many, which the join takes out again.
+    places = bitmap(wanted, F.expr(f"(doc ^ number * 40503L) & {(1 << PLACE_BITS) - 1}"), PLACE_BITS)
+    found, found_path = written(
+        texts.mapInArrow(*_variants(places)).join(wanted, ["line", "doc", "number"], "left_semi"), "line-variants"
     )
-    found = stored(
-        texts.join(wanted, "doc").mapInArrow(_variants, "id long, doc long, number int, words array<binary>, line long, less array<long>"), "line-variants"
-    ).withColumn("order", F.struct("id", "doc", "number", "line"))
+    found = found.withColumn("order", F.struct("id", "doc", "number", "line"))
     less = found.select("order", "line", F.posexplode("less").alias("place", "key"))
     whole = found.select("order", F.col("line").alias("key"))
     none = F.lit(-1).alias("other_place")
@@ -149,13 +161,25 @@ def _near_lines(texts: DataFrame, classes: DataFrame) -> DataFrame:
     def cut(words: str, place: str) -> str:
         return f"if({place} < 0, {words}, concat(slice({words}, 1, {place}), slice({words}, {place} + 2, size({words}))))"
 
-    return (
+    near = (
         pairs.join(found.select("line", "words"), "line")
         .join(found.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
         .filter(f"{cut('words', 'place')} = {cut('other_words', 'other_place')}")
         .select("line")
         .distinct()
     )
+    return near, [wanted_path, found_path]
+
+
+def _with_lines_in(affected: np.ndarray, doc: str, inside: bool):
+    """Rows whose document is, or isn't, in the bitmap ``affected``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(doc).to_numpy() & (1 << PLACE_BITS) - 1
+            yield batch.filter(pa.array(in_bitmap(affected, place) == inside))
+
+    return run
 
 
 def _with_repeats(
@@ -175,12 +199,13 @@ def _with_repeats(
     })
     run, schema = _line_hashes(shortest, max(least, near))
     texts = keyed.select(*[F.col(names[c]).alias(c) for c in ("id", "doc", "text")])
-    lines = stored(texts.mapInArrow(run, schema), "lines")
+    lines, lines_path = written(texts.mapInArrow(run, schema), "lines")
     place = F.struct("id", "doc", "number")
-    classes = stored(
+    classes, classes_path = written(
         lines.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("halves").alias("halves")), "line-classes"
     )
-    close = _near_lines(texts, classes).withColumn("near", F.lit(True))
+    close, used = _near_lines(texts, classes)
+    close = close.withColumn("near", F.lit(True))
     known = classes.join(close, "line", "left").filter("near or first < last").select("line", "first", "near")
     drops = (
         lines.join(known, "line")
@@ -192,12 +217,20 @@ def _with_repeats(
         )
         .filter(F.size(names["drop"]) > 0)
     )
+    drops = stored(drops, "line-drops")
+    for path in (lines_path, classes_path, *used):
+        removed(docs.sparkSession, path)
     parts = F.split(F.col(text_column), "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(names["drop"]))
     text = F.when(F.col(names["drop"]).isNull(), F.col(text_column)).otherwise(
         F.array_join(F.transform(rest, lambda i: F.get(parts, i)), "\n")
     )
-    return keyed.join(drops, names["doc"], "left").withColumn(text_column, text), names["drop"], names["all"]
+    # Only texts that may lose lines are shuffled.
+    affected = bitmap(drops, F.col(names["doc"]).bitwiseAND(F.lit((1 << PLACE_BITS) - 1)), PLACE_BITS)
+    some, rest = (keyed.mapInArrow(_with_lines_in(affected, names["doc"], inside), keyed.schema) for inside in (True, False))
+    rest = rest.withColumns({names[c]: F.lit(None).cast(drops.schema[names[c]].dataType) for c in ("drop", "all")})
+    done = some.join(drops, names["doc"], "left").withColumn(text_column, text)
+    return done.unionByName(rest), names["drop"], names["all"]
 
 
 def line_report(

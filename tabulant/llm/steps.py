@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulant.session import fresh_path
@@ -35,6 +36,28 @@ def removed(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def bitmap(df: DataFrame, place: Column, bits: int) -> np.ndarray:
+    """Which of the numbers from 0 to ``2**bits`` occur as ``place``, a bit for each.
+
+    The result has the same size whatever the number of rows, so it can be sent
+    to all tasks. It tells rows that may matter from those that don't, where an
+    exact list would grow with the data.
+    """
+    maps = df.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    found = np.zeros((1 << bits) // 8, np.uint8)
+    for bucket, part in maps.collect():
+        own = found[(bucket - 1) * len(part) :][: len(part)]
+        own[:] = np.frombuffer(part, np.uint8)[: len(own)]
+    return found
+
+
+def in_bitmap(found: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether each of the numbers ``place`` is in a bitmap."""
+    return found[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0
+
+
 def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     """Tie neighbours to the smallest node around each node.
 

@@ -164,3 +164,31 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (near_duplicates.near_duplicates, line_dedup.line_report, mixing.mix_report, pieces.encode_texts, quality.quality_report):
         assert job(none).count() == 0
+
+
+def test_lines_against_brute_force(spark):
+    # Made-up lines of few words, so that many are one word apart.
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice("abc") for _ in range(rng.randrange(4, 8))) for _ in range(150)]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randrange(6)))) for i in range(60)] + [(60, None), (61, "")]
+    earlier, expected = [], {}
+    for i, text in rows:
+        gone = []
+        for number, line in enumerate((text or "").split("\n")):
+            words = line.split()
+            if len(words) < 5:
+                continue
+            less = [words[:k] + words[k + 1 :] for k in range(len(words))]
+            if any(
+                words == o or words in (o_less := [o[:k] + o[k + 1 :] for k in range(len(o))]) or o in less
+                or len(o) == len(words) and any(a == b for a, b in zip(less, o_less))
+                for o in earlier
+            ):
+                gone.append(number)
+            earlier.append(words)
+        expected[i] = gone
+    got = line_dedup.line_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.dropped_lines for r in got} == expected and sum(map(len, expected.values())) > 40
+    for r in got:
+        kept = [line for k, line in enumerate((rows[r.doc_id][1] or "").split("\n")) if k not in expected[r.doc_id]]
+        assert (r.text or "") == "\n".join(kept)
