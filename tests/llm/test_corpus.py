@@ -192,3 +192,29 @@ def test_lines_against_brute_force(spark):
     for r in got:
         kept = [line for k, line in enumerate((rows[r.doc_id][1] or "").split("\n")) if k not in expected[r.doc_id]]
         assert (r.text or "") == "\n".join(kept)
+
+
+def test_clusters_choose_the_text(monkeypatch):
+    long = [f"Paragraph {i} goes on for quite a while, so that it weighs as much as any other here." for i in range(9)]
+    menu = "<nav><ul>" + "".join(f"<li><a href='/{i}'>Go {i}</a></li>" for i in range(6)) + "</ul></nav>"
+    page = f"<body>{menu}<div>Buy one now.</div><h1>Headline</h1>" + "".join(f"<p>{t}</p>" for t in [*long[:5], "Short.", *long[5:]])
+    text = "\n".join(["Headline", *long[:5], "Short.", *long[5:]])
+    assert html_text.main_text(page + "<footer>End</footer>") == text
+    monkeypatch.setattr(html_text, "content_lines", lambda length, tags: length >= 0)
+    assert html_text.main_text(page) == f"Buy one now.\n{text}"
+
+
+@pytest.mark.parametrize("name", ["long-form", "side-by-side", "ad-hoc"])
+def test_part_of_a_name_does_not_remove_text(name):
+    lines = ["Title", "This is a paragraph of some length about a thing.", "Another one that goes on."]
+    inner = "".join(f"<p>{t}</p>" for t in lines)
+    assert html_text.main_text(f"<body><nav><a href=x>Menu</a></nav><div class='{name}'>{inner}</div>") == "\n".join(lines)
+    assert html_text.main_text(f"<article><p>Start of it all</p><div class='{name}'>{inner}</div></article>") == "\n".join(["Start of it all", *lines])
+    assert html_text.main_text(f"<article><p>{lines[1]}</p><div class='cookie-notice'>{inner}</div></article>") == lines[1]
+
+
+def test_main_text_of_odd_tables(spark):
+    table = spark.createDataFrame([(1, None, "u", "x", "y"), (2, "<p>One", None, None, None), (2, "<p>One", None, None, None)], "page_id int, html string, url string, text string, doc string")
+    got = html_text.extract_text(table)
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "u", "y", "", 0), (2, None, None, "One", 3), (2, None, None, "One", 3)]
+    assert html_text.extract_text(table.limit(0)).count() == 0
