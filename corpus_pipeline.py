@@ -35,8 +35,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str)
 def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     found = near_duplicates(docs, shingle_words=5, percent=80)
-    gone = found.filter("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    gone = found.filter("not kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

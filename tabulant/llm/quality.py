@@ -116,16 +116,18 @@ def _features() -> list[Column]:
 
 def _counted(docs: DataFrame, keep: list[str], language: str, source: str, text: str) -> DataFrame:
     """Counts, features and the verdict of the fixed rules for each document."""
+    taken = {c.lower() for c in docs.columns}
+    own_language, own_source = (next(n for i in range(len(taken) + 1) if (n := f"_{c}{i}") not in taken) for c in ("language", "source"))
     counted = with_computed(
-        docs.withColumns({"_language": F.col(language), "_source": F.col(source)}),
+        docs.withColumns({own_language: F.col(language), own_source: F.col(source)}),
         text,
-        [*keep, "_language", "_source"],
+        [*keep, own_language, own_source],
         lambda texts: list(text_counts(texts)),
         ", ".join(f"{c} long" for c in COUNTS),
     )
     return counted.select(
         "*",
-        F.struct(F.col("doc._language").alias("language"), F.col("doc._source").alias("source")).alias("kind"),
+        F.struct(F.col("doc")[own_language].alias("language"), F.col("doc")[own_source].alias("source")).alias("kind"),
         F.array(*_features()).alias("f"),
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))).alias("base_failed"),
     )

@@ -33,16 +33,37 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, upper.lower()), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
-def poor_page(html: Column) -> Column:
-    """Whether a page's text is poor: under 20 words, more than one symbol for
-    ten words, or over 30 percent repeated lines. NULL for a missing page."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " ")
-    lines = F.filter(F.split(shown, r"<[^>]*>"), lambda t: F.trim(t) != "")
-    text = F.array_join(lines, " ")
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    symbols = F.regexp_count(text, F.lit(r"&(?:amp|lt|gt);|(?<!&)[#*$%|]"))
-    repeated = F.size(lines) - F.size(F.array_distinct(lines))
-    return F.when(F.length(html) > 0, (words < 20) | (10 * symbols > words) | (10 * repeated > 3 * F.size(lines)))
+def shown_text(html: Column) -> Column:
+    """The text of a page without markup, scripts and styles."""
+    bare = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
+    return F.replace(F.replace(F.replace(bare, F.lit("&lt;"), F.lit("<")), F.lit("&gt;"), F.lit(">")), F.lit("&amp;"), F.lit("&"))
+
+
+def _words(text: Column) -> Column:
+    """The distinct lower-case words of a text."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != ""))
+
+
+def telling_words(
+    texts: DataFrame, text_column: str, bad_column: str, least: int = 5, ratio: float = 4.0, most: int = 2000
+) -> list[str]:
+    """Words that give bad texts away.
+
+    They stand in at least ``least`` bad texts, and in a share of these at
+    least ``ratio`` times that of the good ones, smoothed by one text. Only the
+    ``most`` frequent are returned, which bounds the size of the classifier.
+    Texts whose ``bad_column`` is NULL are not learnt from.
+    """
+    known = texts.select(_words(F.col(text_column)).alias("words"), F.col(bad_column).cast("boolean").alias("bad")).filter("bad is not null")
+    bad, good = known.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    found = known.select("bad", F.explode("words").alias("word")).groupBy("word").agg(F.count_if("bad").alias("b"), F.count_if(~F.col("bad")).alias("g"))
+    telling = found.filter((F.col("b") >= least) & ((F.col("b") + 1) * (good + 2) >= ratio * (F.col("g") + 1) * (bad + 2)))
+    return [r["word"] for r in telling.orderBy(F.desc("b"), "word").limit(most).collect()]
+
+
+def reads_bad(text: Column, telling: list[str]) -> Column:
+    """Whether a text holds a telling word; NULL for a NULL text."""
+    return F.arrays_overlap(_words(text), F.lit(telling) if telling else F.array().cast("array<string>"))
 
 
 def _ruled(rules: tuple[tuple[str, str], ...]) -> Column:
@@ -102,11 +123,12 @@ def judge_urls(
     the smoothed share of bad examples of their template is at least ``reject``.
     Examples are the URLs that a rule decides and, if given, those others whose
     ``bad_column`` isn't NULL. A NULL URL or one without ``://`` has an empty
-    host and path, and is allowed unless its template is rejected.
+    host and path, and is allowed unless its template is rejected. Repeated rows
+    are judged alike and count as examples again. An empty table gives no rows.
     """
     host, path = host_and_path(F.col(url_column))
     bad = F.lit(None).cast("boolean") if bad_column is None else F.col(bad_column).cast("boolean")
-    urls = pages.select(F.col(id_column), host.alias("host"), path.alias("path"), bad.alias("bad"))
+    urls = pages.select(F.col(id_column).alias("page"), host.alias("host"), path.alias("path"), bad.alias("bad"))
     parts = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "*"), "/"), lambda s: s != "")
     deep = F.size(parts) > LEVELS
     segments = F.when(deep, F.concat(F.slice(parts, 1, LEVELS), F.array(F.array_join(F.slice(parts, LEVELS + 1, F.greatest(F.size(parts), F.lit(1))), "/")))).otherwise(parts)
@@ -119,13 +141,20 @@ def judge_urls(
     judged = stored(tree.select("host", "segments", "template").join(_judged(tree), ["host", "template"]), "url-verdicts")
     by_method = F.when(F.col("bad_share") >= reject, "block").otherwise("allow")
     return urls.join(judged, ["host", "segments"], "left").select(
-        id_column, "host", "path", F.col("ruled.rule").alias("rule"),
+        F.col("page").alias(id_column), "host", "path", F.col("ruled.rule").alias("rule"),
         F.coalesce("ruled.action", by_method).alias("verdict"),
         F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "bad_share",
     )
 
 
 def judge_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Verdicts for the URLs of all ``pages``; poor pages are the bad examples."""
+    """Verdicts for the URLs of all ``pages``.
+
+    The bad examples are pages that read like the ``documents`` that ``labels``
+    call poor.
+    """
+    docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", (F.col("quality") == 0).alias("poor"))
+    telling = telling_words(docs.join(labels, "doc_id"), "text", "poor")
     pages = spark.read.parquet(f"{base_dir}/pages.parquet")
-    return judge_urls(pages.select("page_id", "url", poor_page(F.col("html")).alias("poor")), bad_column="poor")
+    return judge_urls(pages.select("page_id", "url", reads_bad(shown_text(F.col("html")), telling).alias("poor")), bad_column="poor")

@@ -105,13 +105,35 @@ def test_url_rules(spark):
     }
 
 
-def test_poor_pages_teach_url_templates(spark, tmp_path):
-    # Made-up pages: those under /deals hold little but symbols.
-    rows = [(i, f"http://a.com/{'deals' if i % 2 else 'news'}/{i}", "<p>" + " ".join(_text(i)) + ("$$$ " * 30 if i % 2 else "") + "</p>") for i in range(40)]
+def test_poor_texts_teach_url_templates(spark, tmp_path):
+    # Made-up texts: poor ones hold words with symbols, as do the pages under /deals.
+    def text(i: int) -> str:
+        return " ".join(_text(i)) + (f" Buy!! now$$$ {i}" if i % 2 else "")
+
+    def table(rows: list, schema: str, name: str) -> None:
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    table([(i, text(i)) for i in range(60)] + [(60, None)], "doc_id long, text string", "documents")
+    table([(i, 1 - i % 2, 0) for i in range(50)] + [(60, 1, 0), (70, None, None)], "doc_id long, quality int, toxic int", "labels")
+    rows = [(i, f"http://a.com/{'deals' if i % 2 else 'news'}/{i}", f"<script>buy!!</script><p>{text(100 + i)}</p>") for i in range(40)]
     rows += [(40, "http://a.com/deals/40", None), (41, "http://a.com/news/41", "")]
-    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    table(rows, "page_id long, url string, html string", "pages")
     got = {r.page_id: r.verdict for r in urls.judge_urls_job(spark, str(tmp_path)).collect()}
     assert got == {i: "block" if "deals" in url else "allow" for i, url, _ in rows}
+    docs = spark.createDataFrame([(text(i), i % 2) for i in range(80)], "text string, bad int")
+    telling = urls.telling_words(docs.limit(40), "text", "bad")
+    held = spark.createDataFrame([(text(i), i % 2 == 1) for i in range(200, 260)] + [(None, None)], "text string, bad boolean")
+    assert held.filter(~urls.reads_bad(held.text, telling).eqNullSafe(held.bad)).count() == 0
+
+
+def test_clashing_names(spark):
+    words = [" ".join(_text(i, 40)) for i in range(30)]
+    rows = [(i, t, "en", "a", "x", "y", "z") for i, t in enumerate([*words, words[3], None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _source string, _gone string, _source0 string")
+    assert quality.keep_good(table).columns == table.columns
+    assert sorted(quality.keep_good(table).collect()) == sorted(r for r in table.collect() if r.text)
+    verdicts = urls.judge_urls(spark.createDataFrame([(1, "http://a.net/b")], "host int, url string"), id_column="host")
+    assert tuple(verdicts.collect()[0])[:3] == (1, "a.net", "/b")
 
 
 def test_main_text():
