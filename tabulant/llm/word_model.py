@@ -1,21 +1,23 @@
 """Scoring of texts with a hashed maximum-entropy language model.
 
-The next word is predicted in two factors: its class, given the words before
-it, and the word within its class. Classes are hashes of word endings, which
-tell much about a word's language and form; unknown words have one too. The
-class comes from a softmax over the weights of hashed features: the previous
-word, the endings of the last two words together, and single endings that skip
-words. A word within its class is predicted by its smoothed count.
-
-Weights are trained in rounds. Each round sums up, over the texts, how often
-every feature met every class and how often the model expected it to; the two
-sums are the terms of the likelihood's gradient, and the weights move by the
-logarithm of their ratio.
+The next word is predicted in two factors, each a softmax over the weights of
+hashed features: the word's class, given the words before it, and its slot
+within the class, given these words and the class. Classes are hashes of word
+endings, which tell much about a word's language and form; unknown words have
+one too. Slots spread the words of a class, so a frequent word has one almost to
+itself; words that share a slot are told apart by their smoothed counts. The
+features are the previous word and, as skips, each of the three words before it.
+The numbers of classes, slots and features grow with the training vocabulary.
+
+Training starts from how often each feature met each class and slot. Then every
+task goes through its texts and moves the weights along the gradient of the
+likelihood, batch by batch, and the weights of all tasks are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +27,45 @@ from pyspark.sql import functions as F
 from tabulant.llm.steps import stored
 from tabulant.llm.texts import mixed, slices, split_words, with_computed, word_hashes
 
-CLASSES, BUCKETS, FEATURES = 32, 1 << 13, 4
+#: Words before a token that predict it.
+FEATURES = 4
 #: Last bytes of a word that set its class.
 ENDING = 3
-#: Rounds of training after the first; each goes through all texts.
-ROUNDS = 2
+#: Passes through all texts that follow the gradient.
+ROUNDS = 1
 #: Words at least this frequent are sent to all tasks, so at most so many are;
 #: the counts of the others are joined.
 FREQUENT = 500_000
 #: Occurrences that a feature needs before it counts for much.
 DAMPING = 20.0
+#: Length of a step along the gradient.
+RATE = 0.1
+#: Rows of weights of each softmax at most.
+MOST_ROWS = 1 << 15
 #: Tokens of one numpy batch.
-BATCH = 1 << 15
+BATCH = 1 << 14
+#: A word's key ends in the bits that set its class and slot.
+CLASS_BITS, SLOT_BITS = 8, 8
 
 END = np.uint64(1)
 
 
+@dataclass(frozen=True)
+class Sizes:
+    """How many outcomes both softmaxes have, and how many rows of weights."""
+
+    outcomes: int
+    buckets: int
+
+    @classmethod
+    def of(cls, words: int) -> Sizes:
+        """Outcomes near the fourth root of the vocabulary, so that a slot holds
+        about its square root; a row of weights for every eight words or so, up
+        to ``MOST_ROWS``, which bounds what a task holds and sends."""
+        bits = int(np.log2(max(words, 2)))
+        return cls(1 << min(max(round(bits / 4), 3), CLASS_BITS), min(1 << max(bits - 3, 10), MOST_ROWS))
+
+
 class Tokens:
     """Words of some texts, each text closed by an end token."""
 
@@ -52,32 +77,38 @@ class Tokens:
         ending = np.zeros(len(words.start), np.uint64)
         for i in range(1, ENDING + 1):
             ending = ending * np.uint64(256) + np.where(words.end - i >= words.start, words.buffer[words.end - i], 0).astype(np.uint64)
-        kind = mixed(ending) % np.uint64(CLASSES)
-        # A word's key ends in its class.
-        keys = word_hashes(words) // np.uint64(CLASSES) * np.uint64(CLASSES) + kind
-        self.token[np.arange(len(words.start)) + words.row] = keys
-        self.kind = (self.token % np.uint64(CLASSES)).astype(np.int64)
-
-    def features(self) -> np.ndarray:
-        """Buckets of the features of each token, one row for each feature."""
+        kind = mixed(ending) >> np.uint64(64 - CLASS_BITS)
+        keys = word_hashes(words) >> np.uint64(CLASS_BITS) << np.uint64(CLASS_BITS)
+        self.token[np.arange(len(words.start)) + words.row] = keys | kind
+
+    def outcomes(self, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+        """Class and slot of each token."""
+        return tuple((part % np.uint64(sizes.outcomes)).astype(np.int64) for part in (self.token, self.token >> np.uint64(CLASS_BITS)))
+
+    def features(self, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of weights of each token's features, for its class and for its slot.
+
+        Each class has its own range of rows for the slots within it.
+        """
         place = np.arange(len(self.token)) - np.repeat(self.first, self.counts)
-        back = []
-        for n in (1, 2, 3):
+        hashed = []
+        for n in range(1, FEATURES + 1):
             before = np.roll(self.token, n)
             before[place < n] = 0
-            back.append(before)
-        one, two, three = (b % np.uint64(CLASSES) + np.uint64(2) * (b > 0) for b in back)
-        each = (back[0], one * np.uint64(64) + two + np.uint64(1 << 20), two + np.uint64(2 << 20), three + np.uint64(3 << 20))
-        return np.stack([(mixed(f) >> np.uint64(32)).astype(np.int64) % BUCKETS for f in each])
+            hashed.append((mixed(before + np.uint64(n)) >> np.uint64(32)).astype(np.int64))
+        hashed = np.stack(hashed)
+        own = sizes.buckets // sizes.outcomes
+        return hashed % sizes.buckets, hashed % own + own * self.outcomes(sizes)[0]
 
 
-def class_shares(features: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Predicted probability of each class for each token."""
-    total = prior + weights[features[0]]
-    for f in features[1:]:
+def shares(rows: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Predicted probability of each outcome for each token."""
+    total = prior + weights[rows[0]]
+    for f in rows[1:]:
         total += weights[f]
-    total = np.exp(total - total.max(axis=1, keepdims=True))
-    return total / total.sum(axis=1, keepdims=True)
+    np.exp(total - total.max(axis=1, keepdims=True), out=total)
+    total /= total.sum(axis=1, keepdims=True)
+    return total
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,67 +118,115 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], names=["word", "n"])
 
 
-def _sums(weights: np.ndarray | None, prior: np.ndarray | None):
-    """Per feature bucket: tokens of each class, met and expected.
+@dataclass
+class Model:
+    """Weights of both softmaxes, and logarithms of the shares of classes and of slots within each."""
+
+    sizes: Sizes
+    weights: tuple[np.ndarray, np.ndarray]
+    priors: tuple[np.ndarray, np.ndarray]
+
+    def batches(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each batch of tokens and either softmax: the first token, which
+        softmax, features, outcomes and predicted shares."""
+        tokens = Tokens(texts)
+        features, outcomes = tokens.features(self.sizes), tokens.outcomes(self.sizes)
+        for start in range(0, len(tokens.token), BATCH):
+            part = slice(start, start + BATCH)
+            for k in (0, 1):
+                prior = self.priors[1][outcomes[0][part]] if k else self.priors[0]
+                yield start, k, features[k][:, part], outcomes[k][part], shares(features[k][:, part], self.weights[k], prior)
+
+    def log_shares(self, texts: list[bytes | None], n: int) -> np.ndarray:
+        """Log10 probability of the class and slot of each of ``n`` tokens."""
+        out = np.zeros(n)
+        for start, _, _, outcome, share in self.batches(texts):
+            out[start : start + len(outcome)] += np.log10(np.maximum(share[np.arange(len(outcome)), outcome], 1e-30))
+        return out
+
+
+def _rows(tables: list[np.ndarray], used: list[np.ndarray]) -> pa.RecordBatch:
+    """The used rows of both tables, the second table's after all of the first."""
+    rows = np.concatenate([np.flatnonzero(used[0]), np.flatnonzero(used[1]) + len(used[0])])
+    cells = np.concatenate([t[u > 0] for t, u in zip(tables, used)]).astype(np.float32)
+    n = np.concatenate([u[u > 0] for u in used]).astype(np.float64)
+    return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(n), *map(pa.array, cells.T.copy())], names=["row", "n", *(f"c{i}" for i in range(cells.shape[1]))])
+
+
+def _met(sizes: Sizes):
+    """How often each feature met each outcome."""
 
-    Without weights only the first is summed.
-    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met = np.zeros(BUCKETS * CLASSES)
-        expected = np.zeros((BUCKETS, CLASSES))
+        met = np.zeros((2, sizes.buckets * sizes.outcomes))
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 tokens = Tokens(texts)
-                features = tokens.features()
-                for f in features:
-                    met += np.bincount(f * CLASSES + tokens.kind, minlength=len(met))
-                for start in range(0, len(tokens.token) if weights is not None else 0, BATCH):
-                    part = features[:, start : start + BATCH]
-                    shares = class_shares(part, weights, prior)
-                    for f in part:
-                        order = np.argsort(f.astype(np.int16), kind="stable")
-                        own, at = np.unique(f[order], return_index=True)
-                        expected[own] += np.add.reduceat(shares[order], at)
-        used = np.flatnonzero(met.reshape(BUCKETS, CLASSES).sum(axis=1))
-        cells = np.column_stack([met.reshape(BUCKETS, CLASSES)[used], expected[used]])
-        yield pa.RecordBatch.from_arrays([pa.array(used)] + [pa.array(c) for c in cells.T.copy()], names=["bucket"] + [f"c{i}" for i in range(2 * CLASSES)])
-
-    return run, "bucket long, " + ", ".join(f"c{i} double" for i in range(2 * CLASSES))
-
-
-def _summed(texts: DataFrame, weights: np.ndarray | None, prior: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Totals over all texts: as many rows as there are buckets, at any size."""
-    width = CLASSES if weights is None else 2 * CLASSES
-    total = np.zeros((BUCKETS, 2 * CLASSES))
-    for row in texts.mapInArrow(*_sums(weights, prior)).groupBy("bucket").agg(*[F.sum(f"c{i}") for i in range(width)]).collect():
-        total[row[0], :width] = row[1:]
-    return total[:, :CLASSES], total[:, CLASSES:]
-
-
-def train(texts: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and class priors from the column ``text``.
-
-    The first round expects of every feature what the classes' shares imply,
-    which needs no predictions. Each further round goes through all texts.
-    """
-    met, _ = _summed(texts, None, None)
-    share = (met.sum(axis=0) + 1) / (met.sum() + CLASSES)
-    expected = met.sum(axis=1, keepdims=True) * share
-    weights = np.log((met + DAMPING * share) / (expected + DAMPING * share)) / FEATURES
-    prior = np.log(share).astype(np.float32)
-    for _ in range(rounds):
-        met, expected = _summed(texts, weights.astype(np.float32), prior)
-        weights += np.log((met + DAMPING * share) / (expected + DAMPING * share)) / FEATURES
-    return weights.astype(np.float32), prior
+                for k, (rows, outcome) in enumerate(zip(tokens.features(sizes), tokens.outcomes(sizes))):
+                    for f in rows:
+                        met[k] += np.bincount(f * sizes.outcomes + outcome, minlength=met.shape[1])
+        met = met.reshape(2, sizes.buckets, sizes.outcomes)
+        yield _rows([m / np.maximum(m.sum(axis=1, keepdims=True), 1) for m in met], [m.sum(axis=1) for m in met])
 
+    return run
 
-def _log_classes(tokens: Tokens, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    features, out = tokens.features(), np.zeros(len(tokens.token))
-    for start in range(0, len(out), BATCH):
-        shares = class_shares(features[:, start : start + BATCH], weights, prior)
-        kind = tokens.kind[start : start + BATCH]
-        out[start : start + BATCH] = np.log10(np.maximum(shares[np.arange(len(kind)), kind], 1e-30))
-    return out
+
+def _followed(model: Model):
+    """Weights after following the gradient through a task's texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = [w.copy() for w in model.weights]
+        own = Model(model.sizes, tuple(weights), model.priors)
+        squares = [np.full(w.shape, 1.0, np.float32) for w in weights]
+        used = [np.zeros(len(w)) for w in weights]
+        for batch in batches:
+            for _, texts in slices(batch, "text"):
+                for _, k, rows, outcome, error in own.batches(texts):
+                    np.negative(error, out=error)
+                    error[np.arange(len(outcome)), outcome] += 1
+                    for f in rows:
+                        order = np.argsort(f.astype(np.uint16), kind="stable")
+                        some, at = np.unique(f[order], return_index=True)
+                        step = np.add.reduceat(error[order], at)
+                        squares[k][some] += step * step
+                        weights[k][some] += RATE * step / np.sqrt(squares[k][some])
+                        used[k][some] += np.diff(np.append(at, len(f)))
+        yield _rows(weights, used)
+
+    return run
+
+
+def _averaged(texts: DataFrame, run, sizes: Sizes) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of all tasks, averaged by how often each task used them: a table of
+    the model's size, however many texts there are."""
+    names = [f"c{i}" for i in range(sizes.outcomes)]
+    rows = texts.mapInArrow(run, "row long, n double, " + ", ".join(f"{c} float" for c in names))
+    means = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).cast("float").alias(c) for c in names]
+    found = rows.groupBy("row").agg(F.sum("n").alias("n"), *means).toArrow()
+    n, cells = np.zeros(2 * sizes.buckets), np.zeros((2 * sizes.buckets, sizes.outcomes), np.float32)
+    at = found["row"].to_numpy()
+    n[at] = found["n"].to_numpy()
+    for i, c in enumerate(names):
+        cells[at, i] = found[c].to_numpy()
+    return n, cells
+
+
+def train(texts: DataFrame, sizes: Sizes, rounds: int = ROUNDS) -> Model:
+    """The model of the column ``text``. Each round goes through all texts."""
+    n, met = _averaged(texts, _met(sizes), sizes)
+    met = (met * n[:, None]).reshape(2, sizes.buckets, sizes.outcomes)
+    in_class = met[1].reshape(sizes.outcomes, -1, sizes.outcomes).sum(axis=1)
+    share = (met[0].sum(axis=0) + 1) / (met[0].sum() + sizes.outcomes)
+    slots = (in_class + share.mean()) / (in_class.sum(axis=1, keepdims=True) + 1)
+    weights = []
+    for m, expected in zip(met, (share[None], np.repeat(slots, sizes.buckets // sizes.outcomes, axis=0))):
+        ratio = (m + DAMPING * expected) / ((m.sum(axis=1, keepdims=True) + DAMPING) * expected)
+        weights.append((np.log(ratio) / FEATURES).astype(np.float32))
+    model = Model(sizes, tuple(weights), (np.log(share).astype(np.float32), np.log(slots).astype(np.float32)))
+    for _ in range(rounds):
+        n, cells = _averaged(texts, _followed(model), sizes)
+        moved = np.where(n[:, None] > 0, cells, np.concatenate(model.weights))
+        model = Model(sizes, (moved[: sizes.buckets], moved[sizes.buckets :]), model.priors)
+    return model
 
 
 def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_column: str = "text", rounds: int = ROUNDS) -> DataFrame:
@@ -158,20 +237,23 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
     word counts alone, and ``score`` from the model. Words have A-Z
     lower-cased. NULL and empty texts have just an end token. Where ``learn``
     is NULL, the row is held out. Without any training text all words are
-    unknown.
+    unknown. Repeated rows are scored each and count again in training. An
+    empty table gives no rows.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(F.expr(learn), F.lit(False)).alias("learnt"))
     learnt = rows.filter("learnt").select("text")
     counts = stored(learnt.mapInArrow(_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    kind = F.pmod("word", F.lit(CLASSES))
-    totals = {r[0]: r[1:] for r in counts.groupBy(kind).agg(F.sum("n"), F.count("*")).collect()}
-    n_tokens = sum(n for n, _ in totals.values())
-    scale = n_tokens + sum(v for _, v in totals.values()) + 1
-    in_class = np.log10([sum(totals.get(k, (0, 0))) + 1 for k in range(CLASSES)])
+    n_tokens, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
+    sizes, scale = Sizes.of(n_words), n_tokens + n_words + 1
+    kind, slot = (F.shiftrightunsigned("word", i * CLASS_BITS).bitwiseAND(F.lit(sizes.outcomes - 1)) for i in (0, 1))
+    in_slot = np.ones((sizes.outcomes, sizes.outcomes))
+    for k, i, n in counts.groupBy(kind, slot).agg(F.sum("n") + F.count("*")).collect():
+        in_slot[k, i] += n
+    in_slot = np.log10(in_slot)
 
     frequent = counts.filter(F.col("n") * FREQUENT >= n_tokens).orderBy("word").toPandas()
     words, logs = frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 1)
-    weights, prior = train(learnt, rounds)
+    model = train(learnt, sizes, rounds)
 
     def compute(texts: list[bytes | None]) -> list:
         tokens = Tokens(texts)
@@ -179,12 +261,12 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         at = np.minimum(np.searchsorted(words, signed), max(len(words) - 1, 0))
         known = words[at] == signed if len(words) else np.zeros(len(signed), bool)
         count_log = np.where(known, logs[at], 0.0) if len(words) else np.zeros(len(signed))
-        model = _log_classes(tokens, weights, prior) - in_class[tokens.kind]
+        predicted = model.log_shares(texts, len(signed)) - in_slot[tokens.outcomes(sizes)]
         rare = np.concatenate([[0], np.cumsum(~known)])
         ends = rare[np.append(tokens.first, len(signed))].astype(np.int32)
         return [
             tokens.counts, np.add.reduceat(known.astype(np.int64), tokens.first), np.add.reduceat(count_log, tokens.first),
-            np.add.reduceat(model, tokens.first), pa.ListArray.from_arrays(pa.array(ends), pa.array(signed[~known])),
+            np.add.reduceat(predicted, tokens.first), pa.ListArray.from_arrays(pa.array(ends), pa.array(signed[~known])),
         ]
 
     scored = stored(

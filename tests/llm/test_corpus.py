@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -176,12 +177,27 @@ def test_model_beats_word_counts(spark):
 
 
 def test_every_round_learns_from_all_texts(spark, monkeypatch):
-    seen, summed = [], word_model._summed
-    monkeypatch.setattr(word_model, "_summed", lambda texts, *rest: seen.append(texts.count()) or summed(texts, *rest))
-    word_model.train(spark.createDataFrame([(" ".join(_text(i)),) for i in range(20)], "text string"), rounds=2)
+    seen, averaged = [], word_model._averaged
+    monkeypatch.setattr(word_model, "_averaged", lambda texts, *rest: seen.append(texts.count()) or averaged(texts, *rest))
+    word_model.train(spark.createDataFrame([(" ".join(_text(i)),) for i in range(20)], "text string"), word_model.Sizes.of(3000), rounds=2)
     assert seen == [20, 20, 20]
 
 
+def test_base_scores_and_shares(spark):
+    rows = [(1, "A b a"), (2, "b  c"), (3, None), (4, "a zz"), (4, "a zz")]
+    got = word_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 4").collect()
+    counts = {"a": 2, "b": 2, "c": 1, None: 3}
+    for r in got:
+        words = [*(dict(rows)[r.doc_id] or "").lower().split(), None]
+        assert abs(r.base_score - sum(math.log10((counts.get(w, 0) + 1) / (8 + 4 + 1)) for w in words)) < 1e-9
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (r.doc_id == 4, len(words), sum(w in counts for w in words), 8)
+    sizes = word_model.Sizes.of(100_000)
+    assert sizes.outcomes == 16 and word_model.Sizes.of(10**9).buckets == word_model.MOST_ROWS
+    model = word_model.train(spark.createDataFrame([("a b c d e f " * 30,)], "text string"), sizes)
+    total = [share.sum(axis=1) for *_, share in model.batches([b"a b c x y"])]
+    assert len(total) == 2 and all(abs(t - 1).max() < 1e-5 for t in total)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (near_duplicates.near_duplicates, line_dedup.line_report, mixing.mix_report, pieces.encode_texts, quality.quality_report):
