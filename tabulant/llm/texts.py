@@ -21,7 +21,7 @@ SLICE_BYTES = 2 << 20
 SLICE_ROWS = 4096
 
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64)
+_powers = np.full(1, _BASE, np.uint64)
 
 
 @dataclass
