@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 
 from tabulant.llm import chat, html_text, line_dedup, mixing, near_duplicates, neighbours, pieces, quality, urls, word_model
@@ -87,7 +88,7 @@ def test_nearest_neighbours(spark):
     vectors[299] = vectors[298]
     rows = [*vectors.items(), (1000, None), (1020, [0.0] * 8), (1040, [float("nan")] * 8)]
     got: dict = {}
-    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0", k=5).orderBy("rank").collect():
+    for r in neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id % 20 = 0", k=5, leaf=40).orderBy("rank").collect():
         got.setdefault(r.query_id, []).append(r.vec_id)
     assert set(got) == set(range(0, 300, 20))
     hits = 0
@@ -97,6 +98,36 @@ def test_nearest_neighbours(spark):
     assert hits >= 0.9 * 5 * len(got)
 
 
+def test_queries_among_near_vectors_see_few_leaves():
+    rng = np.random.default_rng(4)
+    seen = []
+    for n in (2000, 16_000):
+        middles = rng.normal(size=(n // 40, 32))
+        vectors = middles[np.arange(n) % len(middles)] + 0.1 * rng.normal(size=(n, 32))
+        vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+        forest = neighbours.Forest(vectors, 1.0, int(np.log2(n / 125)))
+        leaves, hits, looked = forest.leaves(vectors), 0, 0
+        for query in vectors[:40]:
+            score = vectors @ query
+            least = np.sort(score)[-20]
+            found = forest.search(query, least, 1.2)
+            assert len(found) == len(set(found)) and set(forest.search(query, None, 1.2)) <= set(found)
+            looked += len(found)
+            hits += np.isin(leaves[score >= least], found).any(axis=1).sum()
+        assert hits >= 0.95 * 40 * 20
+        seen.append(looked / (2 << forest.depth))
+    assert seen[1] < seen[0] / 2
+
+
+def test_neighbours_of_odd_tables(spark):
+    # More queries and vectors in one leaf than are compared at once, many of them equally near.
+    rows = [(i, [1.0, float(i % 3)], "x") for i in range(200)] + [(None, [1.0, 1.0], "x"), (400, [1.0], "x"), (20, [1.0, 2.0], "x"), (420, [], None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, first string")
+    got = neighbours.nearest(table, "vec_id % 2 = 0", k=3).filter("query_id = 2").orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(2, 1, 5, 5.0), (2, 2, 8, 5.0), (2, 3, 11, 5.0)]
+    assert neighbours.nearest(table.limit(0), "vec_id % 2 = 0").count() == 0
+
+
 def test_url_rules(spark):
     rows = [(1, "https://A.example.net/en/x?q"), (2, "http://a.net/b"), (3, "http://b.org/fr/1"), (4, "none"), (5, None), (6, "http://c.com/a")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string")).collect()}
