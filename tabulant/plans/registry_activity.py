@@ -133,6 +133,35 @@ def studies_under_way_per_month_job(spark: SparkSession, base_dir: str) -> DataF
     return studies_under_way_per_month(read_trials(spark, base_dir))
 
 
+def study_completion_curve(trials: DataFrame, file_year: str = DEFAULT_FILE_YEAR) -> DataFrame:
+    """Kaplan-Meier estimate of the time that studies of each type take.
+
+    A study that is still running, or ended otherwise than by completion,
+    counts only for as long as it was observed, at most to the end of the
+    file's year. Studies are counted by duration before they are put in order.
+    """
+    newest = Window.partitionBy("id").orderBy(
+        F.col("landed_at").desc(), *[F.col(c).asc_nulls_last() for c in ("status", "start", "completion", "type")]
+    )
+    studies = trials.where((F.col("file_year") == file_year) & F.col("id").isNotNull()).withColumn("_place", F.row_number().over(newest))
+    close, done = F.lit(int(file_year) * 12 + 12), month_index(F.col("completion"))
+    durations = studies.where("_place = 1").select(
+        "type",
+        F.when(done.isNotNull(), F.least(done, close) - month_index(F.col("start"))).cast("int").alias("months"),
+        ((F.col("status") == "Completed") & (done <= close)).alias("completed"),
+    ).where("months >= 0")
+    counts = durations.groupBy("type", "months").agg(F.count("*").alias("n"), F.count_if("completed").alias("n_completed"))
+    longest = Window.partitionBy("type").orderBy(F.col("months").desc())
+    shortest = Window.partitionBy("type").orderBy("months")
+    at_risk = counts.withColumn("n_at_risk", F.sum("n").over(longest)).where("n_completed > 0")
+    still_open = F.product(1 - F.col("n_completed") / F.col("n_at_risk")).over(shortest)
+    return at_risk.select("type", "months", "n_at_risk", "n_completed", still_open.alias("share_open"))
+
+
+def study_completion_curve_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return study_completion_curve(read_trials(spark, base_dir))
+
+
 def raw_line_fields(lines: DataFrame) -> DataFrame:
     """Export lines cut at every delimiter, quotes ignored, without header lines.
 

@@ -1,6 +1,6 @@
 """The registry over time and across deliveries: every version of every study
-with the time in which it held, and one table of the latest version from all
-sources.
+with the time in which it held, how much each column changes from file to file,
+and one table of the latest version from all sources.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulant.plans.registry_quality import next_file_years
 from tabulant.sources.archives import registry_archive_ingest
 from tabulant.sources.catalog import replace_table
 from tabulant.sources.delimited import registry_lines_ingest
@@ -61,6 +62,46 @@ FROM v
 """
 
 
+def field_churn(trials: DataFrame) -> DataFrame:
+    """Share of studies whose value changed since the file before, per column.
+
+    A study's latest row in a file counts. Its files lie side by side after one
+    shuffle by id, so no file is joined to another.
+    """
+    rows = trials.where(F.col("id").isNotNull())
+    newest = Window.partitionBy("file_year", "id").orderBy(F.col("landed_at").desc(), *[F.col(c).asc_nulls_last() for c in STATE])
+    latest = rows.withColumn("_place", F.row_number().over(newest)).where("_place = 1")
+    files = next_file_years(rows).where("next_year is not null").select(
+        F.col("next_year").alias("file_year"), F.col("file_year").alias("previous_file_year")
+    )
+    study = Window.partitionBy("id").orderBy(F.col("file_year").cast("int"), "file_year")
+    before = latest.select("id", "file_year", *STATE, F.lag(F.struct("file_year", *STATE)).over(study).alias("before"))
+    pairs = before.join(files, "file_year").where("before.file_year = previous_file_year")
+    changed = [F.struct(F.lit(c).alias("attribute"), F.count_if(~F.col(c).eqNullSafe(F.col(f"before.{c}"))).alias("n_changed")) for c in STATE]
+    counts = pairs.groupBy("file_year", "previous_file_year").agg(F.count("*").alias("n_common"), F.array(*changed).alias("columns"))
+    return counts.select("file_year", "previous_file_year", "n_common", F.inline("columns")).select(
+        "file_year", "previous_file_year", "attribute", "n_common", "n_changed", (F.col("n_changed") / F.col("n_common")).alias("share_changed")
+    )
+
+
+def field_churn_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return field_churn(read_trials(spark, base_dir))
+
+
+FIELD_CHURN_SQL = f"""
+WITH f AS (SELECT file_year, lag(file_year) OVER (ORDER BY file_year::INTEGER) AS previous FROM trials WHERE id IS NOT NULL GROUP BY file_year),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY file_year, id ORDER BY landed_at DESC, {", ".join(f"{c} NULLS LAST" for c in STATE)}) AS place
+  FROM trials WHERE id IS NOT NULL
+)
+{" UNION ALL ".join(f"""
+SELECT a.file_year, f.previous AS previous_file_year, '{c}' AS attribute, count(*) AS n_common,
+  count(*) FILTER (WHERE a.{c} IS DISTINCT FROM b.{c}) AS n_changed, n_changed / n_common AS share_changed
+FROM r a JOIN f USING (file_year) JOIN r b ON b.file_year = f.previous AND b.id = a.id
+WHERE a.place = 1 AND b.place = 1 GROUP BY ALL""" for c in STATE)}
+"""
+
+
 def _nulls_last(c: str) -> Column:
     return F.struct(F.col(c).isNull(), F.col(c))
 
