@@ -101,13 +101,21 @@ class Tokens:
         return hashed % sizes.buckets, hashed % own + own * self.outcomes(sizes)[0]
 
 
+def _across(combine: np.ufunc, table: np.ndarray) -> np.ndarray:
+    """Combine the columns of a table, a power of two in number, by halves."""
+    while (half := table.shape[1] // 2) > 0:
+        table = combine(table[:, :half], table[:, half:])
+    return table
+
+
 def shares(rows: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Predicted probability of each outcome for each token."""
-    total = prior + weights[rows[0]]
+    total = prior + weights.take(rows[0], axis=0)
     for f in rows[1:]:
-        total += weights[f]
-    np.exp(total - total.max(axis=1, keepdims=True), out=total)
-    total /= total.sum(axis=1, keepdims=True)
+        total += weights.take(f, axis=0)
+    total -= _across(np.maximum, total)
+    np.exp(total, out=total)
+    total /= _across(np.add, total)
     return total
 
 
@@ -134,7 +142,7 @@ class Model:
         for start in range(0, len(tokens.token), BATCH):
             part = slice(start, start + BATCH)
             for k in (0, 1):
-                prior = self.priors[1][outcomes[0][part]] if k else self.priors[0]
+                prior = self.priors[1].take(outcomes[0][part], axis=0) if k else self.priors[0]
                 yield start, k, features[k][:, part], outcomes[k][part], shares(features[k][:, part], self.weights[k], prior)
 
     def log_shares(self, texts: list[bytes | None], n: int) -> np.ndarray:
@@ -186,9 +194,11 @@ def _followed(model: Model):
                     for f in rows:
                         order = np.argsort(f.astype(np.uint16), kind="stable")
                         some, at = np.unique(f[order], return_index=True)
-                        step = np.add.reduceat(error[order], at)
-                        squares[k][some] += step * step
-                        weights[k][some] += RATE * step / np.sqrt(squares[k][some])
+                        # Complex numbers add up two columns at a time.
+                        step = np.add.reduceat(error.take(order, axis=0).view(np.complex64), at).view(np.float32)
+                        squared = squares[k].take(some, axis=0) + step * step
+                        squares[k][some] = squared
+                        weights[k][some] = weights[k].take(some, axis=0) + np.float32(RATE) * step / np.sqrt(squared)
                         used[k][some] += np.diff(np.append(at, len(f)))
         yield _rows(weights, used)
 
