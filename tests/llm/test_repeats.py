@@ -68,6 +68,16 @@ def test_longer_phrases_and_other_shards(spark, rows):
     assert any(p.count(" ") == 3 for _, p in got)
 
 
+def test_long_words_stay_apart(spark):
+    word = "a"
+    while len(word) < 2048:
+        word += word.translate({97: 98, 98: 97})
+    other = word.translate({97: 98, 98: 97})
+    table = spark.createDataFrame([(1, f"go {word} " * 12 + f"go {other} " * 15, "en")], "doc_id long, text string, lang string")
+    got = {r.phrase: (r.a, r.l, r.r) for r in phrases.collocations(table, longest=2).collect()}
+    assert got == {f"go {word}": (12, 27, 12), f"{word} go": (12, 12, 27), f"go {other}": (15, 27, 15), f"{other} go": (14, 15, 27)}
+
+
 def _fingerprint(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0d]+", _lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
