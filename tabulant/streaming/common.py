@@ -95,6 +95,12 @@ def _latest_per_day(rows: DataFrame) -> DataFrame:
     return rows.join(newest, ["day", "version"], "left_semi")
 
 
+def _write_days(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write a batch's version with one file for each day, however many tasks computed it."""
+    whole = rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    whole.partitionBy("day").parquet(_version_path(target, batch_id))
+
+
 def upsert_sink(
     spark: SparkSession, target: str, keys: Sequence[str], schema: str, day: Column
 ) -> Callable[[DataFrame, int], None]:
@@ -110,7 +116,7 @@ def upsert_sink(
             if earlier is not None:
                 state = _latest_per_day(earlier.where(F.col("day").isin(_days(rows)))).drop("version")
                 merged = state.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(_version_path(target, batch_id))
+            _write_days(merged, target, batch_id)
         finally:
             rows.unpersist()
 
@@ -144,7 +150,7 @@ def append_new_sink(
                 known = earlier.where(F.col("day").isin(_days(rows))).select(*[F.col(k).alias(f"_{k}") for k in keys])
                 same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
                 new = rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
-            transform(new).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(_version_path(target, batch_id))
+            _write_days(transform(new), target, batch_id)
         finally:
             rows.unpersist()
 
@@ -158,8 +164,19 @@ def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
 
 
 def run_available(query_builder) -> None:
-    """Start a query that processes everything available, then wait for it."""
-    query = query_builder.trigger(availableNow=True).start()
+    """Start a query that processes everything available, then wait for it.
+
+    Each batch opens and commits a state store for every shuffle partition,
+    however few rows it has, so a new query takes no more partitions than the
+    cluster has cores. The query copies the session's settings as it starts.
+    """
+    spark, key = SparkSession.active(), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        query = query_builder.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
