@@ -75,19 +75,32 @@ def replace_sink(spark: SparkSession, target: str) -> Callable[[DataFrame, int],
     return write
 
 
-def _stored(spark: SparkSession, target: str, schema: str, before: int | None = None) -> DataFrame | None:
+def _stored(spark: SparkSession, target: str, schema: str) -> DataFrame | None:
     """Rows of the complete versions with their ``version`` and ``day``; None if there are none."""
-    versions = [v for v in committed_versions(spark, target) if before is None or v < before]
-    if not versions:
+    return _read_folders(spark, target, schema, [_version_path(target, v) for v in committed_versions(spark, target)])
+
+
+def _read_folders(spark: SparkSession, target: str, schema: str, folders: Sequence[str]) -> DataFrame | None:
+    if not folders:
         return None
     full = T.StructType.fromDDL(schema).add("version", "long").add("day", "date")
-    paths = [_version_path(target, v) for v in versions]
-    return spark.read.schema(full).option("basePath", target).parquet(*paths)
+    return spark.read.schema(full).option("basePath", target).parquet(*folders)
 
 
-def _days(batch: DataFrame) -> list:
-    """Days of a batch: a partition filter for what earlier batches wrote."""
-    return [r[0] for r in batch.select("day").distinct().collect()]
+def _stored_days(spark: SparkSession, target: str, batch: DataFrame, before: int) -> dict[str, list[str]]:
+    """For each day of a batch that versions below ``before`` hold: its folders, oldest first.
+
+    A batch thus opens only what it may have to change, however much is stored.
+    """
+    days = [r[0] for r in batch.select("day").distinct().collect()]
+    names = {f"day={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in days}
+    found: dict[str, list[str]] = {}
+    for version in committed_versions(spark, target):
+        if version < before:
+            fs, folder = _fs(spark, _version_path(target, version))
+            for name in names.intersection(st.getPath().getName() for st in fs.listStatus(folder)):
+                found.setdefault(name, []).append(f"{_version_path(target, version)}/{name}")
+    return found
 
 
 def _latest_per_day(rows: DataFrame) -> DataFrame:
@@ -112,10 +125,10 @@ def upsert_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", day).persist()
         try:
-            earlier, merged = _stored(spark, target, schema, batch_id), rows
-            if earlier is not None:
-                state = _latest_per_day(earlier.where(F.col("day").isin(_days(rows)))).drop("version")
-                merged = state.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
+            newest = [folders[-1] for folders in _stored_days(spark, target, rows, batch_id).values()]
+            state, merged = _read_folders(spark, target, schema, newest), rows
+            if state is not None:
+                merged = state.drop("version").join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
             _write_days(merged, target, batch_id)
         finally:
             rows.unpersist()
@@ -145,9 +158,10 @@ def append_new_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(list(keys)).withColumn("day", day).persist()
         try:
-            earlier, new = _stored(spark, target, schema, batch_id), rows
+            folders = sum(_stored_days(spark, target, rows, batch_id).values(), [])
+            earlier, new = _read_folders(spark, target, schema, folders), rows
             if earlier is not None:
-                known = earlier.where(F.col("day").isin(_days(rows))).select(*[F.col(k).alias(f"_{k}") for k in keys])
+                known = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys])
                 same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
                 new = rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
             _write_days(transform(new), target, batch_id)
