@@ -87,12 +87,15 @@ def _read_folders(spark: SparkSession, target: str, schema: str, folders: Sequen
     return spark.read.schema(full).option("basePath", target).parquet(*folders)
 
 
-def _stored_days(spark: SparkSession, target: str, batch: DataFrame, before: int) -> dict[str, list[str]]:
-    """For each day of a batch that versions below ``before`` hold: its folders, oldest first.
+def _days(batch: DataFrame) -> list:
+    return [r[0] for r in batch.select("day").distinct().collect()]
+
+
+def _stored_days(spark: SparkSession, target: str, days: Sequence, before: int) -> dict[str, list[str]]:
+    """For each of these days that versions below ``before`` hold: its folders, oldest first.
 
     A batch thus opens only what it may have to change, however much is stored.
     """
-    days = [r[0] for r in batch.select("day").distinct().collect()]
     names = {f"day={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in days}
     found: dict[str, list[str]] = {}
     for version in committed_versions(spark, target):
@@ -108,9 +111,14 @@ def _latest_per_day(rows: DataFrame) -> DataFrame:
     return rows.join(newest, ["day", "version"], "left_semi")
 
 
-def _write_days(rows: DataFrame, target: str, batch_id: int) -> None:
-    """Write a batch's version with one file for each day, however many tasks computed it."""
-    whole = rows.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _write_days(rows: DataFrame, target: str, batch_id: int, n_days: int) -> None:
+    """Write a batch's version with one file for each day, however many tasks computed it.
+
+    Days in a row go to a task each, so that none waits for a task with several.
+    """
+    tasks = max(n_days, 1)
+    place = F.coalesce(F.pmod(F.unix_date("day"), F.lit(tasks)), F.lit(0))
+    whole = rows.repartitionById(tasks, place).write.mode("overwrite").option("partitionOverwriteMode", "static")
     whole.partitionBy("day").parquet(_version_path(target, batch_id))
 
 
@@ -125,11 +133,12 @@ def upsert_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", day).persist()
         try:
-            newest = [folders[-1] for folders in _stored_days(spark, target, rows, batch_id).values()]
+            days = _days(rows)
+            newest = [folders[-1] for folders in _stored_days(spark, target, days, batch_id).values()]
             state, merged = _read_folders(spark, target, schema, newest), rows
             if state is not None:
                 merged = state.drop("version").join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-            _write_days(merged, target, batch_id)
+            _write_days(merged, target, batch_id, len(days))
         finally:
             rows.unpersist()
 
@@ -158,13 +167,14 @@ def append_new_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(list(keys)).withColumn("day", day).persist()
         try:
-            folders = sum(_stored_days(spark, target, rows, batch_id).values(), [])
+            days = _days(rows)
+            folders = sum(_stored_days(spark, target, days, batch_id).values(), [])
             earlier, new = _read_folders(spark, target, schema, folders), rows
             if earlier is not None:
                 known = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys])
                 same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
                 new = rows.join(known, reduce(lambda a, b: a & b, same), "left_anti")
-            _write_days(transform(new), target, batch_id)
+            _write_days(transform(new), target, batch_id, len(days))
         finally:
             rows.unpersist()
 
