@@ -158,6 +158,14 @@ def test_poor_texts_teach_url_templates(spark, tmp_path):
     assert held.filter(~urls.reads_bad(held.text, telling).eqNullSafe(held.bad)).count() == 0
 
 
+def test_documents_meet_their_labels_by_distinct_words(spark):
+    docs = spark.createDataFrame([(1, "b A\na  B c"), (2, None), (3, "d")], "doc_id long, text string")
+    found = urls.labelled_words(docs, spark.createDataFrame([(1, True), (2, False)], "doc_id long, poor boolean"))
+    assert sorted(map(tuple, found.collect())) == [(1, "b a c", True), (2, None, False)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+
 def test_clashing_names(spark):
     words = [" ".join(_text(i, 40)) for i in range(30)]
     rows = [(i, t, "en", "a", "x", "y", "z") for i, t in enumerate([*words, words[3], None])]
