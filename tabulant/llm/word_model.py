@@ -44,6 +44,8 @@ RATE = 0.1
 MOST_ROWS = 1 << 15
 #: Tokens of one numpy batch.
 BATCH = 1 << 14
+#: Logarithms beyond this are cut, so that sums of their exponentials stay finite.
+STEEPEST = np.float32(80)
 #: A word's key ends in the bits that set its class and slot.
 CLASS_BITS, SLOT_BITS = 8, 8
 
@@ -101,21 +103,14 @@ class Tokens:
         return hashed % sizes.buckets, hashed % own + own * self.outcomes(sizes)[0]
 
 
-def _across(combine: np.ufunc, table: np.ndarray) -> np.ndarray:
-    """Combine the columns of a table, a power of two in number, by halves."""
-    while (half := table.shape[1] // 2) > 0:
-        table = combine(table[:, :half], table[:, half:])
-    return table
-
-
 def shares(rows: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Predicted probability of each outcome for each token."""
     total = prior + weights.take(rows[0], axis=0)
     for f in rows[1:]:
         total += weights.take(f, axis=0)
-    total -= _across(np.maximum, total)
+    np.clip(total, -STEEPEST, STEEPEST, out=total)
     np.exp(total, out=total)
-    total /= _across(np.add, total)
+    total /= np.einsum("ij->i", total)[:, None]
     return total
 
 

@@ -295,3 +295,10 @@ def test_main_text_of_odd_tables(spark):
     got = html_text.extract_text(table)
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "u", "y", "", 0), (2, None, None, "One", 3), (2, None, None, "One", 3)]
     assert html_text.extract_text(table.limit(0)).count() == 0
+
+
+def test_predicted_shares_stay_finite():
+    weights = np.array([[0, 500, 500, 0], [0, 1, 2, 3], [-500, -500, -500, -500]], np.float32)
+    found = word_model.shares(np.array([[0, 1, 2]]), weights, np.zeros((1, 4), np.float32))
+    odds = np.exp([0.0, 1, 2, 3])
+    assert np.allclose(found, [[0, 0.5, 0.5, 0], odds / odds.sum(), [0.25] * 4], atol=1e-6)
