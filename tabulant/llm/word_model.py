@@ -44,6 +44,11 @@ RATE = 0.1
 MOST_ROWS = 1 << 15
 #: Tokens of one numpy batch.
 BATCH = 1 << 14
+#: Rows of a group that are added one by one.
+FEW = 4
+#: Training tokens for each task, about. A task sends a table of the model's
+#: size, which is small beside so much text.
+TASK_TOKENS = 1 << 22
 #: Logarithms beyond this are cut, so that sums of their exponentials stay finite.
 STEEPEST = np.float32(80)
 #: A word's key ends in the bits that set its class and slot.
@@ -103,11 +108,19 @@ class Tokens:
         return hashed % sizes.buckets, hashed % own + own * self.outcomes(sizes)[0]
 
 
-def shares(rows: np.ndarray, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Predicted probability of each outcome for each token."""
-    total = prior + weights.take(rows[0], axis=0)
+def shares(rows: np.ndarray, weights: np.ndarray, prior: np.ndarray, room: np.ndarray | None = None) -> np.ndarray:
+    """Predicted probability of each outcome for each token.
+
+    ``room`` has two tables for at least as many tokens. The result lies in the
+    first: new memory for every batch would take as long as the sums.
+    """
+    if room is None:
+        room = np.empty((2, rows.shape[1], weights.shape[1]), np.float32)
+    total, more = room[:, : rows.shape[1]]
+    weights.take(rows[0], axis=0, out=total, mode="clip")
     for f in rows[1:]:
-        total += weights.take(f, axis=0)
+        total += weights.take(f, axis=0, out=more, mode="clip")
+    total += prior
     np.clip(total, -STEEPEST, STEEPEST, out=total)
     np.exp(total, out=total)
     total /= np.einsum("ij->i", total)[:, None]
@@ -129,21 +142,23 @@ class Model:
     weights: tuple[np.ndarray, np.ndarray]
     priors: tuple[np.ndarray, np.ndarray]
 
-    def batches(self, texts: list[bytes | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    def batches(self, texts: list[bytes | None] | Tokens) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each batch of tokens and either softmax: the first token, which
-        softmax, features, outcomes and predicted shares."""
-        tokens = Tokens(texts)
+        softmax, features, outcomes and predicted shares, which hold until the
+        next batch."""
+        tokens = texts if isinstance(texts, Tokens) else Tokens(texts)
+        room = np.empty((2, min(BATCH, len(tokens.token)), self.sizes.outcomes), np.float32)
         features, outcomes = tokens.features(self.sizes), tokens.outcomes(self.sizes)
         for start in range(0, len(tokens.token), BATCH):
             part = slice(start, start + BATCH)
             for k in (0, 1):
                 prior = self.priors[1].take(outcomes[0][part], axis=0) if k else self.priors[0]
-                yield start, k, features[k][:, part], outcomes[k][part], shares(features[k][:, part], self.weights[k], prior)
+                yield start, k, features[k][:, part], outcomes[k][part], shares(features[k][:, part], self.weights[k], prior, room)
 
-    def log_shares(self, texts: list[bytes | None], n: int) -> np.ndarray:
-        """Log10 probability of the class and slot of each of ``n`` tokens."""
-        out = np.zeros(n)
-        for start, _, _, outcome, share in self.batches(texts):
+    def log_shares(self, tokens: Tokens) -> np.ndarray:
+        """Log10 probability of the class and slot of each token."""
+        out = np.zeros(len(tokens.token))
+        for start, _, _, outcome, share in self.batches(tokens):
             out[start : start + len(outcome)] += np.log10(np.maximum(share[np.arange(len(outcome)), outcome], 1e-30))
         return out
 
@@ -173,6 +188,34 @@ def _met(sizes: Sizes):
     return run
 
 
+def summed(table: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of the rows of each group: the groups, their sizes and their sums.
+
+    Most groups have a row or a few, which are added for all such groups at once.
+    """
+    order = np.argsort(groups.astype(np.uint16), kind="stable")
+    ordered = groups.take(order)
+    at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    n = np.diff(np.append(at, len(groups)))
+    total = table.take(order.take(at), axis=0)
+    for i in range(1, FEW):
+        some = np.flatnonzero((n > i) & (n <= FEW))
+        total[some] += table.take(order.take(at.take(some) + i), axis=0)
+    many = np.flatnonzero(n > FEW)
+    if len(many):
+        size = n.take(many)
+        # Complex numbers add up two columns at a time.
+        rows = table.take(order[np.repeat(n > FEW, n)], axis=0).view(np.complex64)
+        total[many] = np.add.reduceat(rows, np.cumsum(size) - size).view(np.float32)
+    return ordered.take(at), n, total
+
+
+def _put(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Set some rows of a table, each moved as one item."""
+    item = f"V{table.shape[1] * table.itemsize}"
+    np.put(table.view(item), at, rows.view(item))
+
+
 def _followed(model: Model):
     """Weights after following the gradient through a task's texts."""
 
@@ -187,14 +230,15 @@ def _followed(model: Model):
                     np.negative(error, out=error)
                     error[np.arange(len(outcome)), outcome] += 1
                     for f in rows:
-                        order = np.argsort(f.astype(np.uint16), kind="stable")
-                        some, at = np.unique(f[order], return_index=True)
-                        # Complex numbers add up two columns at a time.
-                        step = np.add.reduceat(error.take(order, axis=0).view(np.complex64), at).view(np.float32)
-                        squared = squares[k].take(some, axis=0) + step * step
-                        squares[k][some] = squared
-                        weights[k][some] = weights[k].take(some, axis=0) + np.float32(RATE) * step / np.sqrt(squared)
-                        used[k][some] += np.diff(np.append(at, len(f)))
+                        some, n, step = summed(error, f)
+                        squared = squares[k].take(some, axis=0)
+                        squared += step * step
+                        _put(squares[k], some, squared)
+                        step *= np.float32(RATE)
+                        step /= np.sqrt(squared, out=squared)
+                        step += weights[k].take(some, axis=0)
+                        _put(weights[k], some, step)
+                        used[k][some] += n
         yield _rows(weights, used)
 
     return run
@@ -258,7 +302,8 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
 
     frequent = counts.filter(F.col("n") * FREQUENT >= n_tokens).orderBy("word").toPandas()
     words, logs = frequent["word"].to_numpy(np.int64), np.log10(frequent["n"].to_numpy(float) + 1)
-    model = train(learnt, sizes, rounds)
+    tasks = max(n_tokens // TASK_TOKENS, docs.sparkSession.sparkContext.defaultParallelism)
+    model = train(learnt.coalesce(tasks), sizes, rounds)
 
     def compute(texts: list[bytes | None]) -> list:
         tokens = Tokens(texts)
@@ -266,7 +311,7 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         at = np.minimum(np.searchsorted(words, signed), max(len(words) - 1, 0))
         known = words[at] == signed if len(words) else np.zeros(len(signed), bool)
         count_log = np.where(known, logs[at], 0.0) if len(words) else np.zeros(len(signed))
-        predicted = model.log_shares(texts, len(signed)) - in_slot[tokens.outcomes(sizes)]
+        predicted = model.log_shares(tokens) - in_slot[tokens.outcomes(sizes)]
         rare = np.concatenate([[0], np.cumsum(~known)])
         ends = rare[np.append(tokens.first, len(signed))].astype(np.int32)
         return [

@@ -222,6 +222,24 @@ def test_every_round_learns_from_all_texts(spark, monkeypatch):
     assert seen == [20, 20, 20]
 
 
+def test_few_tasks_learn_from_little_text(spark, monkeypatch):
+    tasks, averaged = [], word_model._averaged
+    monkeypatch.setattr(word_model, "_averaged", lambda texts, *rest: tasks.append(texts.rdd.getNumPartitions()) or averaged(texts, *rest))
+    rows = [(i, " ".join(_text(i))) for i in range(60)]
+    cores = spark.sparkContext.defaultParallelism
+    assert word_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(cores + 30), "doc_id > 9").count() == 60
+    assert len(tasks) == 2 and max(tasks) <= cores
+
+
+def test_sums_of_groups():
+    rng = np.random.default_rng(4)
+    groups, table = rng.geometric(0.1, 500), rng.random((500, 4), np.float32)
+    found, n, total = word_model.summed(table, groups)
+    assert found.tolist() == sorted(set(groups)) and n.min() == 1 and n.max() > word_model.FEW
+    for g, size, row in zip(found, n, total):
+        assert size == (groups == g).sum() and np.allclose(row, table[groups == g].sum(axis=0), atol=1e-4)
+
+
 def test_base_scores_and_shares(spark):
     rows = [(1, "A b a"), (2, "b  c"), (3, None), (4, "a zz"), (4, "a zz")]
     got = word_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 4").collect()
