@@ -38,8 +38,11 @@ def version_history(trials: DataFrame) -> DataFrame:
 
 
 def version_history_job(spark: SparkSession, base_dir: str, table: str = "registry_versions") -> DataFrame:
-    """Write the history table, replaced on rerun, and read it back."""
-    replace_table(version_history(read_trials(spark, base_dir)), table)
+    """Write the history table, replaced on rerun, and read it back.
+
+    The result of the run before stays readable, so that both can be compared.
+    """
+    replace_table(version_history(read_trials(spark, base_dir)), table, keep=1)
     return spark.table(table)
 
 

@@ -6,7 +6,8 @@ or the new table, a table can be replaced by a query that reads it, and a new
 process with an empty catalog can write again over the same warehouse.
 
 The folder that a table had before is deleted if this process wrote it.
-DataFrames that still read the old version must be evaluated before.
+DataFrames that still read the old version must be evaluated before, unless the
+table is replaced with ``keep``.
 """
 
 from __future__ import annotations
@@ -20,24 +21,26 @@ from pyspark.sql import types as T
 from tabulant.session import fresh_path
 
 
-#: Folders written by this process, by application, table and partition.
-_current: dict[tuple[str, str, str | None], str] = {}
+#: Folders written by this process, oldest first, by application, table and partition.
+_written: dict[tuple[str, str, str | None], list[str]] = {}
 
 
-def _switched(spark: SparkSession, name: str, path: str | None, partition: str | None = None) -> None:
-    """Remember a new folder, if any, and delete the one that it replaces."""
+def _switched(spark: SparkSession, name: str, path: str | None, partition: str | None = None, keep: int = 0) -> None:
+    """Remember a new folder, if any, and delete those before it but for the last ``keep``."""
     key = (spark.sparkContext.applicationId, name, partition)
-    old = _current.pop(key, None)
-    if path:
-        _current[key] = path
-    if old:
+    before = _written.pop(key, [])
+    gone = max(len(before) - keep, 0)
+    _written[key] = before[gone:] + ([path] if path else [])
+    for old in before[:gone]:
         folder = spark._jvm.org.apache.hadoop.fs.Path(old)
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def replace_table(df: DataFrame, name: str) -> None:
+def replace_table(df: DataFrame, name: str, keep: int = 0) -> None:
     """Create or fully replace a catalog table with ``df``.
 
+    DataFrames that read one of the last ``keep`` versions stay valid.
+
     A table that keeps its columns only changes its location. If the columns
     change, the catalog has no single step for it: the old table is dropped
     first, and a stop right then leaves none.
@@ -51,7 +54,7 @@ def replace_table(df: DataFrame, name: str) -> None:
     else:
         drop_table(spark, name)
         spark.sql(f"CREATE TABLE {name} ({ddl_of(df.schema)}) USING parquet LOCATION '{path}'")
-    _switched(spark, name, path)
+    _switched(spark, name, path, keep=keep)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
